@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import audits, cleanse
-from parcelhouse.operators.dimensions import observed_dates
-from parcelhouse.plans import reports
+from parcelhouse.plans import analytics, approx, entities, forecast, models, reports
 from parcelhouse.plans.warehouse import (
     AUDIT_TABLE,
     DATE_TABLE,
@@ -30,11 +29,11 @@ from parcelhouse.plans.warehouse import (
     Warehouse,
     full_load,
     incremental_load,
-    resolved_new_shipments,
 )
 from parcelhouse.schemas import DIMENSIONS, FEEDS
 from parcelhouse.session import ensure_checkpoint_dir, workspace
 from parcelhouse.sources.feeds import FeedSet, read_feed
+from parcelhouse.streaming import shipments as streams
 
 # A fixed load time keeps created_at identical across reruns of the shared warehouses.
 SHARED_LOAD_TS = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -321,3 +320,304 @@ def layer_row_counts(wh: Warehouse) -> DataFrame:
     tables.update({t: wh.dimension(t) for t in DIMENSIONS})
     tables[FACT_TABLE] = wh.fact()
     return audits.table_row_counts(tables)
+
+
+@_fact_report
+def cube_dashboard_queries(wh: Warehouse) -> DataFrame:
+    """Dashboard slices served from the stored cube: each slice is a filter on grouping_level.
+
+    Slices: grand total, per year, per service, per origin region, year by service and
+    year by region. Reading the pre-aggregated table keeps dashboards off the fact.
+    """
+    if not wh.store.exists("cube_aggregate"):
+        cube = reports.cube_aggregate(
+            wh.fact(), wh.dimension(DATE_TABLE), wh.dimension("dim_service"), wh.dimension("dim_branch")
+        )
+        wh.store.replace("cube_aggregate", cube.coalesce(1))
+    cube = wh.store.read("cube_aggregate", reports.CUBE_SCHEMA)
+    slices = {"total": 7, "by_year": 3, "by_service": 5, "by_region": 6, "year_by_service": 1, "year_by_region": 2}
+    level_to_slice = F.create_map(*[x for name, lvl in slices.items() for x in (F.lit(lvl), F.lit(name))])
+    return cube.where(F.col("grouping_level").isin(list(slices.values()))).select(
+        F.try_element_at(level_to_slice, F.col("grouping_level")).alias("slice"),
+        "year_number", "service_code", "origin_region", "shipments", "delivered_shipments",
+        "late_shipments", "total_revenue",
+        reports._rate(F.col("late_shipments"), F.col("shipments")).alias("late_share"),
+    )
+
+
+# -- analyses -------------------------------------------------------------------
+
+
+@_fact_report
+def customer_shipment_profile(wh: Warehouse) -> DataFrame:
+    """Per customer: shipments, revenue, late shipments, first/last date, services used."""
+    return analytics.customer_shipment_profile(wh.fact(), wh.dimension("dim_customer"))
+
+
+@_fact_report
+def top_customers_by_revenue(wh: Warehouse) -> DataFrame:
+    """The 100 customers with the highest revenue, ties at the cut kept."""
+    return analytics.top_customers_by_revenue(wh.fact(), wh.dimension("dim_customer"))
+
+
+@_fact_report
+def route_matrix(wh: Warehouse) -> DataFrame:
+    """Shipments, revenue, mean delay and late rate between origin and destination regions."""
+    return analytics.route_matrix(wh.fact(), wh.dimension("dim_branch"))
+
+
+@_fact_report
+def monthly_active_customers(wh: Warehouse) -> DataFrame:
+    """Exact distinct active and new customers per transaction month."""
+    return analytics.monthly_active_customers(wh.fact())
+
+
+@_fact_report
+def customer_cohort_retention(wh: Warehouse) -> DataFrame:
+    """Customers by first shipment month, counted active in each later month."""
+    return analytics.customer_cohort_retention(wh.fact())
+
+
+@_fact_report
+def payment_method_mix(wh: Warehouse) -> DataFrame:
+    """Monthly shipments and revenue per payment method with COD and paid counts."""
+    return analytics.payment_method_mix(wh.fact(), wh.dimension("dim_payment"))
+
+
+@_fact_report
+def cod_payment_reconciliation(wh: Warehouse) -> DataFrame:
+    """Delivered cash-on-delivery shipments whose payment is not recorded as paid."""
+    return analytics.cod_payment_reconciliation(wh.fact(), wh.dimension("dim_payment"), wh.dimension(DATE_TABLE))
+
+
+@_fact_report
+def overweight_shipments(wh: Warehouse) -> DataFrame:
+    """Shipments whose package weight exceeds their service's maximum weight."""
+    return analytics.overweight_shipments(wh.fact(), wh.dimension("dim_service"))
+
+
+@_fact_report
+def daily_revenue_running_total(wh: Warehouse) -> DataFrame:
+    """Daily revenue per service with its running total."""
+    return analytics.daily_revenue_running_total(wh.fact(), wh.dimension("dim_service"))
+
+
+@_fact_report
+def largest_shipments_per_customer(wh: Warehouse) -> DataFrame:
+    """Each customer's three largest shipments by total amount, ties kept."""
+    return analytics.largest_shipments_per_customer(wh.fact(), wh.dimension("dim_customer"))
+
+
+@_fact_report
+def branch_courier_workload(wh: Warehouse) -> DataFrame:
+    """Per courier home branch: couriers, shipments and home pickups."""
+    return analytics.branch_courier_workload(wh.fact(), wh.dimension("dim_courier"), wh.dimension("dim_branch"))
+
+
+@_fact_report
+def package_profile(wh: Warehouse) -> DataFrame:
+    """Shipments, mean weight and revenue per weight category and package type."""
+    return analytics.package_profile(wh.fact(), wh.dimension("dim_package"))
+
+
+@_fact_report
+def approx_distinct_customers_by_month(wh: Warehouse) -> DataFrame:
+    """Approximate distinct active customers per month."""
+    return approx.approx_distinct_customers_by_month(wh.fact())
+
+
+@_fact_report
+def approx_delay_quantiles(wh: Warehouse) -> DataFrame:
+    """Approximate delay percentiles per service."""
+    return approx.approx_delay_quantiles(wh.fact(), wh.dimension("dim_service"))
+
+
+@_fact_report
+def approx_heavy_customers(wh: Warehouse) -> DataFrame:
+    """Customers holding at least one percent of all shipments."""
+    return approx.approx_heavy_customers(wh.fact(), wh.dimension("dim_customer"))
+
+
+@_fact_report
+def daily_volume_forecast(wh: Warehouse) -> DataFrame:
+    """Daily shipment volume forecast per origin branch for the next four weeks."""
+    return forecast.daily_volume_forecast(wh.fact(), wh.dimension("dim_branch"))
+
+
+def customer_entity_resolution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customer ids grouped into entities by shared email or phone, transitively."""
+    return entities.customer_entity_resolution(clean_customers(spark, feeds_dir))
+
+
+def _features(wh: Warehouse) -> DataFrame:
+    return models.booking_features(wh.fact(), wh.dimensions(), wh.dimension(DATE_TABLE))
+
+
+@_fact_report
+def late_delivery_model(wh: Warehouse) -> DataFrame:
+    """Lateness probabilities for the holdout and for shipments still in progress."""
+    return models.late_delivery_model(_features(wh), model_dir=f"{wh.root}/models/late_delivery")
+
+
+@_fact_report
+def delivery_days_model(wh: Warehouse) -> DataFrame:
+    """Predicted delivery days for the holdout and for shipments still in progress."""
+    return models.delivery_days_model(_features(wh), model_dir=f"{wh.root}/models/delivery_days")
+
+
+def rejected_shipments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Raw shipments that never reach the fact, with the reason, written to a quarantine table."""
+    from parcelhouse.streaming.shipments import QUARANTINE_SCHEMA
+    from parcelhouse.streaming.shipments import rejected_shipments as reject
+
+    wh = _fresh_warehouse(spark, "quarantine")
+    wh.store.replace("rejected_shipments", reject(read_feed(spark, FeedSet(feeds_dir), "shipments")))
+    return wh.store.read("rejected_shipments", QUARANTINE_SCHEMA)
+
+
+def orphan_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Shipment references that name no row of their clean master table."""
+    wh = loaded_warehouse(spark, feeds_dir)
+    return audits.orphan_references(wh.clean("shipments"), {f: wh.clean(f) for f in FEEDS})
+
+
+def key_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Business keys of the clean masters that carry conflicting versions."""
+    wh = loaded_warehouse(spark, feeds_dir)
+    return audits.key_conflicts({f: wh.clean(f) for f in FEEDS})
+
+
+def feed_quality_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per raw feed column: rows, NULLs, blank texts and exact repeated rows."""
+    feeds = FeedSet(feeds_dir)
+    return audits.feed_quality_profile({f: read_feed(spark, feeds, f) for f in FEEDS})
+
+
+# -- incremental loads ---------------------------------------------------------------
+def incremental_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The whole fact after applying the delta batch to the loaded warehouse.
+
+    When the gate refuses the append, the fact is returned unchanged and the refused
+    rows stay in the warehouse's gate_rejections table.
+    """
+    wh, _ = incremented_warehouse(spark, feeds_dir)
+    return wh.fact()
+
+
+def _scd_job(table: str):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        wh, _ = incremented_warehouse(spark, feeds_dir)
+        return wh.dimension(table)
+
+    job.__name__ = f"upsert_{table}"
+    job.__doc__ = f"The {table} table after the delta batch's Type 1 upsert."
+    return job
+
+
+dim_date_append = _scd_job(DATE_TABLE)
+scd1_customer = _scd_job("dim_customer")
+scd1_branch = _scd_job("dim_branch")
+scd1_service = _scd_job("dim_service")
+scd1_courier = _scd_job("dim_courier")
+scd1_package = _scd_job("dim_package")
+scd1_payment = _scd_job("dim_payment")
+scd1_status = _scd_job("dim_status")
+
+
+def new_shipments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Delta shipments not yet in the loaded fact, one per id, latest transaction date winning."""
+    from parcelhouse.operators.facts import select_new_shipments
+
+    wh = loaded_warehouse(spark, feeds_dir)
+    batch = _clean(spark, feeds_dir, "shipments", FeedSet(feeds_dir).delta())
+    return select_new_shipments(batch, wh.fact())
+
+
+def unmapped_reference_gate(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """New delta shipments that miss any dimension key after the batch upserts."""
+    wh, _ = incremented_warehouse(spark, feeds_dir)
+    return wh.gate_rejections()
+
+
+def load_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Audit rows of the full load and of the incremental load that followed it."""
+    wh, _ = incremented_warehouse(spark, feeds_dir)
+    return wh.load_audit()
+
+
+def incremental_replay(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Applies the delta batch a second time and counts the warehouse tables afterwards."""
+    once, _ = incremented_warehouse(spark, feeds_dir)
+    twice = once.fork(workspace(spark, f"replay-{uuid.uuid4().hex}"))
+    try:
+        incremental_load(spark, FeedSet(feeds_dir).delta(), twice)
+    except UnmappedReferenceError:
+        pass
+    tables = {DATE_TABLE: twice.dimension(DATE_TABLE)}
+    tables.update({t: twice.dimension(t) for t in DIMENSIONS})
+    tables[FACT_TABLE] = twice.fact()
+    return audits.table_row_counts(tables)
+
+
+def incremental_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stops an incremental load after the package upsert, then reruns it to the end."""
+    base = loaded_warehouse(spark, feeds_dir)
+    wh = base.fork(workspace(spark, f"restart-{uuid.uuid4().hex}"))
+    delta = FeedSet(feeds_dir).delta()
+    try:
+        incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS, stop_after="dim_package")
+    except LoadInterrupted:
+        pass
+    try:
+        incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS)
+    except UnmappedReferenceError:
+        pass
+    return wh.fact()
+
+
+# -- streaming -----------------------------------------------------------------
+
+
+def _feed_files(feeds_dir: str, name_glob: str) -> tuple[str, str]:
+    """(folder, file glob) of Parquet feed files to stream, in name order."""
+    return feeds_dir.rstrip("/"), f"{name_glob}.parquet"
+
+
+def _stream_root(spark: SparkSession, label: str) -> str:
+    return workspace(spark, f"stream-{label}-{uuid.uuid4().hex}")
+
+
+def stream_feed_validation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams the shipment feed into a clean sink and a quarantine; returns the quarantine."""
+    return streams.feed_validation(spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "validation"))
+
+
+def stream_late_alerts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams the shipment feed and raises one alert per shipment delayed over two days."""
+    return streams.late_alerts(spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "alerts"))
+
+
+def stream_latest_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams shipments then the delta shipments, keeping each shipment's latest status."""
+    source = _feed_files(feeds_dir, "shipments{,_delta}")
+    return streams.latest_status(spark, source, _stream_root(spark, "status"))
+
+
+def stream_revenue_by_service_day(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams the shipment feed into running per-day, per-service totals."""
+    return streams.revenue_by_service_day(spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "revenue"))
+
+
+def stream_shipment_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams the shipment feed into a fact keyed against the loaded dimensions."""
+    from parcelhouse.plans.analytics import key_to_date
+
+    wh = loaded_warehouse(spark, feeds_dir)
+    dims = wh.dimensions()
+    fact = streams.shipment_ingest(
+        spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "ingest"), dims, SHARED_LOAD_TS
+    )
+    statuses = reports.bounded_broadcast(dims["dim_status"].select("status_key", "status_code"))
+    return fact.join(statuses, "status_key", "left").select(
+        "shipment_id", key_to_date("transaction_date_key").alias("transaction_date"), "status_code", "total_amount"
+    )

@@ -148,3 +148,92 @@ def audit_constraints(fact: DataFrame, dims: dict[str, DataFrame], dim_date: Dat
         checks.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
                       .select(F.lit(f"fk_{col}").alias("constraint_name"), "violations"))
     return reduce(DataFrame.unionByName, checks)
+
+
+# Shipment references checked against the clean masters: (reference, id column, feed, key).
+REFERENCES = [
+    ("customer", "customer_id", "customers", "customer_id"),
+    ("origin_branch", "origin_branch_id", "branches", "branch_id"),
+    ("destination_branch", "destination_branch_id", "branches", "branch_id"),
+    ("service", "service_code", "services", "service_code"),
+    ("courier", "courier_id", "couriers", "courier_id"),
+    ("package", "package_id", "packages", "package_id"),
+    ("payment", "payment_id", "payments", "payment_id"),
+]
+
+
+def orphan_references(shipments: DataFrame, clean: dict[str, DataFrame]) -> DataFrame:
+    """Per reference: rows and distinct ids naming no clean master row, and blank rows.
+
+    Each reference is first reduced to (id, rows) so the anti join against the master
+    moves one row per distinct id, and a hot id is combined map-side.
+    """
+    frames = []
+    for ref, col, feed, key in REFERENCES:
+        per_id = shipments.groupBy(F.col(col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+        blank = per_id.where(F.col("id").isNull() | (F.col("id") == "")).agg(F.sum("n").alias("b"))
+        masters = clean[feed].select(F.col(key).alias("id")).distinct()
+        orphans = per_id.where(F.col("id").isNotNull() & (F.col("id") != "")).join(masters, "id", "left_anti")
+        frames.append(
+            orphans.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count(F.lit(1)).cast("long").alias("orphan_ids"),
+            ).select(
+                F.lit(ref).alias("reference"), "orphan_rows", "orphan_ids",
+                F.coalesce(blank.select("b").scalar(), F.lit(0)).cast("long").alias("blank_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
+MASTER_KEYS = [
+    ("customers", "customer_id"),
+    ("branches", "branch_id"),
+    ("services", "service_code"),
+    ("couriers", "courier_id"),
+    ("packages", "package_id"),
+    ("payments", "payment_id"),
+    ("shipment_status", "status_code"),
+]
+
+
+def key_conflicts(clean: dict[str, DataFrame]) -> DataFrame:
+    """Business keys of the clean masters that still carry two or more versions."""
+    frames = [
+        clean[feed].groupBy(F.col(key).alias("business_key")).agg(F.count(F.lit(1)).cast("long").alias("versions"))
+        .where(F.col("versions") > 1)
+        .select(F.lit(feed).alias("table_name"), "business_key", "versions")
+        for feed, key in MASTER_KEYS
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def feed_quality_profile(raw: dict[str, DataFrame]) -> DataFrame:
+    """Per raw feed and column: rows, NULLs, blank texts and exact repeated rows.
+
+    One aggregation per feed computes every column's counts together; repeats are
+    rows minus distinct rows (NULLs equal), counted with a grouped aggregation.
+    """
+    frames = []
+    for feed, df in raw.items():
+        counts = df.agg(
+            F.count(F.lit(1)).cast("long").alias("__rows"),
+            *[F.count_if(F.col(c).isNull()).cast("long").alias(f"n_{i}") for i, c in enumerate(df.columns)],
+            *[F.count_if(F.col(c).isNotNull() & (F.trim(F.col(c)) == "")).cast("long").alias(f"b_{i}")
+              for i, c in enumerate(df.columns)],
+        )
+        distinct = df.groupBy(*df.columns).agg(F.lit(1).alias("__one")).select(F.count(F.lit(1))).scalar()
+        stacked = counts.select(
+            "__rows",
+            F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("null_values"),
+                         F.col(f"b_{i}").alias("blank_values"))
+                for i, c in enumerate(df.columns)
+            ])).alias("c"),
+        )
+        frames.append(stacked.select(
+            F.lit(feed).alias("table_name"), "c.column_name", F.col("__rows").alias("total_rows"),
+            "c.null_values", "c.blank_values",
+            (F.col("__rows") - distinct.cast("long")).alias("repeated_rows"),
+        ))
+    return reduce(DataFrame.unionByName, frames)

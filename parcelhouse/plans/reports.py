@@ -9,13 +9,24 @@ side has at most one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parcelhouse.operators.facts import BROADCAST_MAX_ROWS, has_at_most
 
 MONEY = ["shipping_fee", "insurance_fee", "discount_amount", "total_amount"]
 
+CUBE_SCHEMA = T.StructType([
+    T.StructField("grouping_level", T.IntegerType(), True),
+    T.StructField("year_number", T.IntegerType(), True),
+    T.StructField("service_code", T.StringType(), True),
+    T.StructField("origin_region", T.StringType(), True),
+    *[T.StructField(c, T.LongType(), True) for c in ("shipments", "delivered_shipments", "late_shipments")],
+    *[T.StructField(c, T.DecimalType(28, 2), True) for c in (
+        "total_shipping_fee", "total_insurance_fee", "total_discount_amount", "total_revenue")],
+])
+
 
 def _sum28(c: str) -> Column:
     return F.sum(c).cast("decimal(28,2)")
@@ -241,8 +252,3 @@ def cube_aggregate(fact: DataFrame, dim_date: DataFrame, dim_service: DataFrame,
         "total_discount_amount", "total_revenue",
     )
 
-
-def running_window() -> Window:
-    return Window.partitionBy("service_code").orderBy("transaction_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
