@@ -246,6 +246,6 @@ def package_profile(fact: DataFrame, dim_package: DataFrame) -> DataFrame:
     joined = fact.select("package_key", "package_weight", "total_amount").join(pkg, "package_key", "left")
     return joined.groupBy("weight_category", "package_type").agg(
         F.count(F.lit(1)).cast("long").alias("shipments"),
-        F.avg("package_weight").cast("double").alias("avg_package_weight"),
+        F.avg(F.col("package_weight").cast("double")).alias("avg_package_weight"),
         _sum28("total_amount").alias("revenue"),
     )
