@@ -18,10 +18,26 @@ _PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _MONEY_DIGITS = r"^[+-]?[0-9]{1,16}$"
 
 
-def parse_date(c: str | Column, formats: list[str] = rules.DATE_FORMATS) -> Column:
+# Shape of the text each accepted date form can read, in the order of rules.DATE_FORMATS.
+# A parse is only attempted on text of the right shape: failed parses are expensive
+# (the parser raises and catches an exception per attempt), and the shapes also keep
+# out forms the parser would stretch to fit, such as three-digit months.
+DATE_SHAPES = [
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$",
+    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$",
+    r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+]
+
+
+def parse_date(c: str | Column, formats: list[str] = rules.DATE_FORMATS,
+               shapes: list[str] = DATE_SHAPES) -> Column:
     """First of the accepted forms that reads the trimmed text as a real day, else NULL."""
     value = blank_to_null(c)
-    return F.coalesce(*[F.try_to_date(value, f) for f in formats])
+    return F.coalesce(*[F.when(value.rlike(shape), F.try_to_date(value, f)) for f, shape in zip(formats, shapes)])
 
 
 def parse_int(c: str | Column) -> Column:

@@ -8,7 +8,9 @@ recomputation could move rows between partitions), partition sizes are counted,
 each row adds the running total of the sizes of the partitions before its own. The
 result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``start``.
 
-Only the per-partition counts (one row per partition) are broadcast.
+Only the per-partition counts (one row per partition) are broadcast. A table whose
+row count is checked to be at most ``SMALL_TABLE_ROWS`` skips all of this and is
+numbered by one ordered window in a single task, which is cheaper at that size.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 
 from parcelhouse.session import ensure_checkpoint_dir
 
+SMALL_TABLE_ROWS = 100_000
+
 _PID = "__pid"
 _MID = "__mid"
 _OFFSET = "__offset"
@@ -36,6 +40,12 @@ def assign_surrogate_keys(
     table (``dim.select(max(key)).scalar()``), so it is computed inside the same plan.
     """
     spark = df.sparkSession
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    start_col = F.coalesce(start_col.cast("long"), F.lit(0))
+    if df.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
+        order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        keyed = df.withColumn(key_col, (start_col + F.row_number().over(order)).cast("long"))
+        return keyed.select(key_col, *[c for c in df.columns if c != key_col])
     ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     positioned = (
@@ -50,8 +60,7 @@ def assign_surrogate_keys(
         _PID,
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFFSET),
     ).fillna(0, subset=[_OFFSET])
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    offsets = offsets.select(_PID, (F.col(_OFFSET) + F.coalesce(start_col.cast("long"), F.lit(0))).alias(_OFFSET))
+    offsets = offsets.select(_PID, (F.col(_OFFSET) + start_col).alias(_OFFSET))
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
     keyed = positioned.join(F.broadcast(offsets), _PID).withColumn(
         key_col, (F.col(_OFFSET) + position + 1).cast("long")

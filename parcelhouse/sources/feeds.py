@@ -68,7 +68,20 @@ def read_feed(spark: SparkSession, feeds: FeedSet, feed: str) -> DataFrame:
     bad = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
     if bad:
         raise FeedSchemaError(f"feed {feed!r} at {path} has non-text columns {bad}")
-    return df.select(*[F.col(c) for c in expected])
+    return spread(df.select(*[F.col(c) for c in expected]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Gives a feed at least one task per core.
+
+    A feed that arrives as a few unsplittable files (one Parquet row group, say) would
+    otherwise be cleaned by a single task. Large feeds already have more input splits
+    than cores and are left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_feeds(spark: SparkSession, feeds: FeedSet, names: list[str] | None = None) -> dict[str, DataFrame]:
