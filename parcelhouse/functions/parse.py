@@ -2,7 +2,8 @@
 
 Every conversion is guarded so that a bad value becomes NULL instead of failing the
 job under ANSI mode, and so that forms Spark would accept but the feeds do not
-(``1e3`` as a number, for example) are refused.
+(``1e3`` as a number, for example) are refused. Like the text expressions, each is
+one Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -11,65 +12,84 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from parcelhouse import rules
-from parcelhouse.functions.text import _col, blank_to_null, norm
-
-_PLAIN_INT = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_MONEY_DIGITS = r"^[+-]?[0-9]{1,16}$"
+from parcelhouse.functions.text import blank_to_null_sql, norm_sql, quote_name, quote_text
 
+PLAIN_INT = "^[+-]?[0-9]+$"
+PLAIN_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+MONEY_DIGITS = "^[+-]?[0-9]{1,16}$"
 
 # Shape of the text each accepted date form can read, in the order of rules.DATE_FORMATS.
 # A parse is only attempted on text of the right shape: failed parses are expensive
 # (the parser raises and catches an exception per attempt), and the shapes also keep
 # out forms the parser would stretch to fit, such as three-digit months.
 DATE_SHAPES = [
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
-    r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
-    r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$",
-    r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
-    r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
-    r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$",
-    r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+    "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$",
+    "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$",
+    "^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$",
+    "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$",
+    "^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$",
+    "^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$",
+    "^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
 ]
 
 
-def parse_date(c: str | Column, formats: list[str] = rules.DATE_FORMATS,
-               shapes: list[str] = DATE_SHAPES) -> Column:
+def date_sql(c: str, formats: list[str] = rules.DATE_FORMATS, shapes: list[str] = DATE_SHAPES) -> str:
+    value = blank_to_null_sql(c)
+    arms = [
+        f"CASE WHEN {value} RLIKE {quote_text(shape)} THEN try_to_date({value}, {quote_text(fmt)}) END"
+        for fmt, shape in zip(formats, shapes)
+    ]
+    return f"coalesce({', '.join(arms)})"
+
+
+def int_sql(c: str) -> str:
+    value = blank_to_null_sql(c)
+    return f"CASE WHEN {value} RLIKE {quote_text(PLAIN_INT)} THEN try_cast({value} AS INT) END"
+
+
+def plain_decimal_sql(value: str, precision: int = 10, scale: int = 2) -> str:
+    rounded = f"round(try_cast({value} AS DECIMAL(38,10)), {scale})"
+    return (f"CASE WHEN {value} RLIKE {quote_text(PLAIN_DECIMAL)} "
+            f"THEN try_cast({rounded} AS DECIMAL({precision},{scale})) END")
+
+
+def weight_sql(c: str) -> str:
+    stripped = f"regexp_replace(replace({norm_sql(c)}, 'KG', ''), '[ ,]', '')"
+    return plain_decimal_sql(stripped)
+
+
+def money_sql(c: str) -> str:
+    digits = f"regexp_replace(regexp_replace({c}, '(?i)rp', ''), '[., ]', '')"
+    return f"CASE WHEN {digits} RLIKE {quote_text(MONEY_DIGITS)} THEN try_cast({digits} AS DECIMAL(18,2)) END"
+
+
+def parse_date(c: str, formats: list[str] = rules.DATE_FORMATS, shapes: list[str] = DATE_SHAPES) -> Column:
     """First of the accepted forms that reads the trimmed text as a real day, else NULL."""
-    value = blank_to_null(c)
-    return F.coalesce(*[F.when(value.rlike(shape), F.try_to_date(value, f)) for f, shape in zip(formats, shapes)])
+    return F.expr(date_sql(quote_name(c), formats, shapes))
 
 
-def parse_int(c: str | Column) -> Column:
+def parse_int(c: str) -> Column:
     """Trimmed signed 32-bit integer, else NULL ('3 days', '2.5' and overflow give NULL)."""
-    value = blank_to_null(c)
-    return F.when(value.rlike(_PLAIN_INT), value.try_cast("int"))
+    return F.expr(int_sql(quote_name(c)))
 
 
-def parse_decimal(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
+def parse_decimal(c: str, precision: int = 10, scale: int = 2) -> Column:
     """Trimmed plain decimal rounded half up to ``scale`` places, else NULL."""
-    return _plain_decimal(blank_to_null(c), precision, scale)
-
-
-def _plain_decimal(value: Column, precision: int, scale: int) -> Column:
-    rounded = F.round(value.try_cast("decimal(38,10)"), scale)
-    return F.when(value.rlike(_PLAIN_DECIMAL), rounded.try_cast(f"decimal({precision},{scale})"))
+    return F.expr(plain_decimal_sql(blank_to_null_sql(quote_name(c)), precision, scale))
 
 
-def parse_weight(c: str | Column) -> Column:
+def parse_weight(c: str) -> Column:
     """Upper-cased text without 'KG', spaces and commas (dots kept), as decimal(10,2).
 
     A decimal comma is removed rather than read, so '1,5' gives 15.00; a unit
     column, if any, is ignored.
     """
-    stripped = F.regexp_replace(F.replace(norm(c), F.lit("KG"), F.lit("")), "[ ,]", "")
-    return _plain_decimal(stripped, 10, 2)
+    return F.expr(weight_sql(quote_name(c)))
 
 
-def parse_money(c: str | Column) -> Column:
+def parse_money(c: str) -> Column:
     """Whole-rupiah amount as decimal(18,2): drops 'rp' in any case and every '.', ',' and space.
 
     What remains must be a signed integer of at most 16 digits, else NULL.
     """
-    digits = F.regexp_replace(F.regexp_replace(_col(c), "(?i)rp", ""), "[., ]", "")
-    return F.when(digits.rlike(_MONEY_DIGITS), digits.try_cast("decimal(18,2)"))
+    return F.expr(money_sql(quote_name(c)))

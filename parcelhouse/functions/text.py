@@ -1,7 +1,10 @@
 """Column expressions that clean free text: blanks, ids, labels, phones, emails, aliases.
 
-All of them are built from Spark's own functions, so they stay inside whole-stage
-code generation. ``trim`` removes spaces only, as the feeds require.
+All of them are Spark SQL expressions built from Spark's own functions, so they stay
+inside whole-stage code generation. Each is assembled as SQL text and handed to
+Spark in one call: a label vocabulary becomes one ``CASE`` expression rather than
+dozens of separately constructed column objects. ``trim`` removes spaces only, as
+the feeds require.
 """
 
 from __future__ import annotations
@@ -12,81 +15,113 @@ from pyspark.sql import functions as F
 from parcelhouse import rules
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def blank_to_null(c: str | Column) -> Column:
+def quote_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def in_list(values: list[str]) -> str:
+    return "(" + ", ".join(quote_text(v) for v in values) + ")"
+
+
+# -- SQL text builders (take and return SQL text) --------------------------------
+def blank_to_null_sql(c: str) -> str:
+    return f"nullif(trim({c}), '')"
+
+
+def norm_sql(c: str) -> str:
+    return f"upper(trim({c}))"
+
+
+def vocabulary_sql(c: str, vocabulary: dict[str, list[str]]) -> str:
+    key = norm_sql(c)
+    arms = " ".join(
+        f"WHEN {key} IN {in_list([label.upper(), *synonyms])} THEN {quote_text(label)}"
+        for label, synonyms in vocabulary.items()
+    )
+    return f"CASE {arms} ELSE {quote_text(rules.UNKNOWN_LABEL)} END"
+
+
+def aliases_sql(c: str, aliases: dict[str, list[str]]) -> str:
+    key = norm_sql(c)
+    arms = " ".join(f"WHEN {key} IN {in_list(spellings)} THEN {quote_text(label)}" for label, spellings in aliases.items())
+    return f"coalesce(CASE {arms} END, {blank_to_null_sql(c)}, {quote_text(rules.UNKNOWN_LABEL)})"
+
+
+def flag_sql(c: str, true_tokens: list[str]) -> str:
+    return f"coalesce({norm_sql(c)} IN {in_list(true_tokens)}, false)"
+
+
+# -- column expressions -----------------------------------------------------------
+def _name(c: str) -> str:
+    return quote_name(c)
+
+
+def blank_to_null(c: str) -> Column:
     """Trimmed text, or NULL when the value is NULL, empty or only spaces."""
-    return F.nullif(F.trim(_col(c)), F.lit(""))
+    return F.expr(blank_to_null_sql(_name(c)))
 
 
-def is_blank(c: str | Column) -> Column:
-    return blank_to_null(c).isNull()
+def is_blank(c: str) -> Column:
+    return F.expr(f"{blank_to_null_sql(_name(c))} IS NULL")
 
 
-def norm(c: str | Column) -> Column:
+def norm(c: str) -> Column:
     """Trimmed and upper-cased text; an all-space value becomes '' and NULL stays NULL."""
-    return F.upper(F.trim(_col(c)))
+    return F.expr(norm_sql(_name(c)))
 
 
-def text_or_default(c: str | Column, default: str = rules.UNKNOWN_LABEL, upper: bool = False) -> Column:
+def text_or_default(c: str, default: str = rules.UNKNOWN_LABEL, upper: bool = False) -> Column:
     """Trimmed text (upper-cased if asked), or ``default`` when blank."""
-    value = blank_to_null(c)
+    value = blank_to_null_sql(_name(c))
     if upper:
-        value = F.upper(value)
-    return F.coalesce(value, F.lit(default))
+        value = f"upper({value})"
+    return F.expr(f"coalesce({value}, {quote_text(default)})")
 
 
-def id_or_default(c: str | Column, default: str = rules.UNKNOWN_ID) -> Column:
+def id_or_default(c: str, default: str = rules.UNKNOWN_ID) -> Column:
     """Trimmed, upper-cased id, or ``default`` when blank."""
-    return F.coalesce(F.upper(blank_to_null(c)), F.lit(default))
+    return F.expr(f"coalesce(upper({blank_to_null_sql(_name(c))}), {quote_text(default)})")
 
 
-def clean_phone(c: str | Column) -> Column:
+def clean_phone(c: str) -> Column:
     """Removes '-', space and '.', keeping '+', brackets and leading zeros; blank -> Unknown."""
-    return F.coalesce(F.nullif(F.translate(_col(c), "- .", ""), F.lit("")), F.lit(rules.UNKNOWN_LABEL))
+    return F.expr(f"coalesce(nullif(translate({_name(c)}, '- .', ''), ''), {quote_text(rules.UNKNOWN_LABEL)})")
 
 
-def clean_email(c: str | Column) -> Column:
+def clean_email(c: str) -> Column:
     """Trimmed and lower-cased without validation; blank -> Unknown."""
-    return F.coalesce(F.lower(blank_to_null(c)), F.lit(rules.UNKNOWN_LABEL))
+    return F.expr(f"coalesce(lower({blank_to_null_sql(_name(c))}), {quote_text(rules.UNKNOWN_LABEL)})")
 
 
-def map_vocabulary(c: str | Column, vocabulary: dict[str, list[str]]) -> Column:
+def map_vocabulary(c: str, vocabulary: dict[str, list[str]]) -> Column:
     """Maps a label or one of its synonyms to the label; anything else to Unknown."""
-    key = norm(c)
-    expr = None
-    for label, synonyms in vocabulary.items():
-        tokens = [label.upper(), *synonyms]
-        cond = key.isin(tokens)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(rules.UNKNOWN_LABEL))
+    return F.expr(vocabulary_sql(_name(c), vocabulary))
 
 
-def map_aliases(c: str | Column, aliases: dict[str, list[str]]) -> Column:
+def map_aliases(c: str, aliases: dict[str, list[str]]) -> Column:
     """Rewrites known aliases to their label; other values pass through trimmed; blank -> Unknown."""
-    key = norm(c)
-    expr = None
-    for label, spellings in aliases.items():
-        cond = key.isin(spellings)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.coalesce(expr, blank_to_null(c), F.lit(rules.UNKNOWN_LABEL))
+    return F.expr(aliases_sql(_name(c), aliases))
 
 
-def status_code_and_name(c: str | Column) -> tuple[Column, Column]:
+def status_code_and_name(c: str) -> tuple[Column, Column]:
     """Maps free status text to (status_code, status_name); else (UNKNOWN, Unknown)."""
-    key = norm(c)
-    code = name = None
+    key = norm_sql(_name(c))
+    code_arms, name_arms = [], []
     for status_code, status_name, synonyms in rules.SHIPMENT_STATUS:
-        cond = key.isin([*synonyms, status_name.upper()])
-        if code is None:
-            code, name = F.when(cond, F.lit(status_code)), F.when(cond, F.lit(status_name))
-        else:
-            code, name = code.when(cond, F.lit(status_code)), name.when(cond, F.lit(status_name))
-    return code.otherwise(F.lit(rules.UNKNOWN_ID)), name.otherwise(F.lit(rules.UNKNOWN_LABEL))
+        cond = f"{key} IN {in_list([*synonyms, status_name.upper()])}"
+        code_arms.append(f"WHEN {cond} THEN {quote_text(status_code)}")
+        name_arms.append(f"WHEN {cond} THEN {quote_text(status_name)}")
+    code = f"CASE {' '.join(code_arms)} ELSE {quote_text(rules.UNKNOWN_ID)} END"
+    name = f"CASE {' '.join(name_arms)} ELSE {quote_text(rules.UNKNOWN_LABEL)} END"
+    return F.expr(code), F.expr(name)
 
 
-def parse_flag(c: str | Column, true_tokens: list[str] = rules.TRUE_TOKENS) -> Column:
+def parse_flag(c: str, true_tokens: list[str] = rules.TRUE_TOKENS) -> Column:
     """True for a listed token, false for anything else including NULL."""
-    return F.coalesce(norm(c).isin(true_tokens), F.lit(False))
+    return F.expr(flag_sql(_name(c), true_tokens))

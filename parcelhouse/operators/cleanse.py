@@ -37,7 +37,9 @@ from parcelhouse.schemas import CLEAN_SCHEMAS
 
 def _typed(df: DataFrame, feed: str) -> DataFrame:
     """Selects the clean table's columns, in order, with their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMAS[feed].fields])
+    return df.selectExpr(*[
+        f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in CLEAN_SCHEMAS[feed].fields
+    ])
 
 
 def add_missing_member(df: DataFrame, key: str, row: dict) -> DataFrame:

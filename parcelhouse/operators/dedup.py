@@ -23,10 +23,13 @@ def collapse_equal_rows(df: DataFrame) -> DataFrame:
     spelling that sorts first is kept; NULLs compare equal.
     """
     keys = [
-        (F.upper(F.col(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name)).alias(f"__k{i}")
+        (f"upper(`{f.name}`)" if isinstance(f.dataType, T.StringType) else f"`{f.name}`") + f" AS __k{i}"
         for i, f in enumerate(df.schema.fields)
     ]
-    return df.groupBy(*keys).agg(F.min(F.struct(*df.columns)).alias(_ROW)).select(f"{_ROW}.*")
+    row = "struct(" + ", ".join(f"`{c}`" for c in df.columns) + f") AS {_ROW}"
+    keyed = df.selectExpr(*keys, row)
+    return keyed.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(F.expr(f"min({_ROW})").alias(_ROW)).select(
+        f"{_ROW}.*")
 
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
