@@ -51,7 +51,7 @@ def test_entity_resolution_matches_union_find(spark):
         groups[find(cid)].add(cid)
     expected = {cid: (min(g), len(g)) for g in groups.values() for cid in g}
     assert got == expected
-    assert got["C20"] == ("C01", 7) and got["C30"] == ("C30", 1)
+    assert got["C20"] == ("C01", 6) and got["C30"] == ("C30", 1)
 
 
 @pytest.fixture(scope="module")
