@@ -14,6 +14,7 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,18 @@ from parcelhouse.streaming import shipments as streams
 SHARED_LOAD_TS = dt.datetime(2026, 7, 1, 0, 0, 0)
 
 
+def _code_fingerprint() -> str:
+    """Hash of the library's own source, so a warehouse built by other code is not reused."""
+    digest = hashlib.sha1()
+    root = Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
+CODE_FINGERPRINT = _code_fingerprint()
+
+
 # -- warehouses ---------------------------------------------------------------
 def feeds_fingerprint(spark: SparkSession, feeds: FeedSet, names: list[str]) -> str:
     """Hash of the feed files' paths, sizes and modification times."""
@@ -66,7 +79,7 @@ def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     ensure_checkpoint_dir(spark)
     feeds = FeedSet(feeds_dir)
     fp = feeds_fingerprint(spark, feeds, FEEDS)
-    wh = Warehouse(spark, workspace(spark, f"warehouse-{fp}"))
+    wh = Warehouse(spark, workspace(spark, f"warehouse-{fp}-{CODE_FINGERPRINT}"))
     if not _completed(wh, "full"):
         full_load(spark, feeds, wh, load_ts=SHARED_LOAD_TS)
     return wh

@@ -43,16 +43,63 @@ def small_dimension_flags(dims: dict[str, DataFrame]) -> dict[str, bool]:
     return {t: has_at_most(dims[t], BROADCAST_MAX_ROWS) for t in SMALL_DIMENSIONS if t in dims}
 
 
+# Ids holding at least this share of the rows are spread over several shuffle partitions.
+HOT_SHARE = 0.01
+
+
+def hot_ids(df: DataFrame, cols: list[str], share: float = HOT_SHARE) -> dict[str, list[str]]:
+    """Ids that may hold ``share`` or more of the rows, per column, from one pass.
+
+    The frequent-items summary never misses such an id; it may add a few that are
+    not hot, which only costs a little duplication. Each list holds at most about
+    1/share values, so the lists are a bounded result.
+    """
+    if not cols:
+        return {}
+    row = df.stat.freqItems(cols, support=share).first()
+    return {c: sorted(v for v in (row[f"{c}_freqItems"] or []) if v is not None) for c in cols}
+
+
+def _salted(left: DataFrame, lookup: DataFrame, id_col: str, hot: list[str], salt_col: str,
+            buckets: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Join inputs that spread each hot id over ``buckets`` partitions.
+
+    Rows of a hot id get a salt from their own content (stable across retries); the
+    lookup row of a hot id is repeated once per salt. Other ids keep salt 0.
+    """
+    if not hot:
+        return left, lookup, left[id_col] == lookup["__bk"]
+    if salt_col not in left.columns:
+        identity = F.xxhash64(*[F.col(c) for c in left.columns])
+        left = left.withColumn(
+            salt_col,
+            F.when(F.col(id_col).isin(hot), F.pmod(identity, F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
+        )
+    spread = F.when(
+        F.col("__bk").isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+    ).otherwise(F.array(F.lit(0).cast("long")))
+    lookup = lookup.withColumn("__lookup_salt", F.explode(spread))
+    cond = (left[id_col] == lookup["__bk"]) & (left[salt_col] == lookup["__lookup_salt"])
+    return left, lookup, cond
+
+
 def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, bool],
-                 extra_package_cols: dict[str, str] | None = None) -> DataFrame:
+                 extra_package_cols: dict[str, str] | None = None,
+                 hot: dict[str, list[str]] | None = None) -> DataFrame:
     """Adds the eight role keys by left equi-joins on the cleaned business ids.
 
     No match, or a NULL id, gives a NULL key. Dimension keys are unique, so rows never
-    multiply. Small dimensions are broadcast; the large ones are shuffle joins that
-    Spark's adaptive execution splits when one id is hot. ``extra_package_cols`` copies
-    further package-dimension columns (for example the weight) in the same join.
+    multiply. Small dimensions are broadcast after a size check. The large ones are
+    shuffle joins; ids found hot by ``hot_ids`` are salted so that one customer or
+    courier holding a large share of all shipments is split over many tasks.
+    ``extra_package_cols`` copies further package-dimension columns (for example the
+    weight) in the same join.
     """
     out = df
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = [(k, t, c) for k, t, c in ROLE_KEYS if not bounded.get(t, False)]
+    if hot is None:
+        hot = hot_ids(df, sorted({c for _, _, c in large}))
     # Package first, so that it shares the shuffle of a preceding join on package_id.
     ordered = sorted(ROLE_KEYS, key=lambda r: r[1] != "dim_package")
     for key_col, table, id_col in ordered:
@@ -63,9 +110,11 @@ def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, b
             *[F.col(src).alias(dst) for dst, src in (extra_package_cols or {}).items() if table == "dim_package"],
         )
         if bounded.get(table, False):
-            lookup = F.broadcast(lookup)
-        out = out.join(lookup, out[id_col] == lookup["__bk"], "left").drop("__bk")
-    return out
+            out = out.join(F.broadcast(lookup), out[id_col] == lookup["__bk"], "left").drop("__bk")
+            continue
+        out, lookup, cond = _salted(out, lookup, id_col, hot.get(id_col, []), f"__salt_{id_col}", buckets)
+        out = out.join(lookup, cond, "left").drop("__bk", "__lookup_salt")
+    return out.drop(*[c for c in out.columns if c.startswith("__salt_")])
 
 
 def missing_key_count(cols: list[str]) -> Column:
@@ -91,12 +140,17 @@ def fact_rows(
     from the package dimension, as an incremental append does.
     """
     dated = shipments.where(F.col("transaction_date").isNotNull())
+    large = sorted({c for _, t, c in ROLE_KEYS if not bounded.get(t, False)})
+    hot = hot_ids(dated, large)
     if package_weights is not None:
-        weights = package_weights.select(F.col("package_id").alias("__pkg"), F.col("weight").alias("package_weight"))
-        dated = dated.join(weights, dated["package_id"] == weights["__pkg"], "left").drop("__pkg")
-        resolved = resolve_keys(dated, dims, bounded)
+        weights = package_weights.select(F.col("package_id").alias("__bk"), F.col("weight").alias("package_weight"))
+        buckets = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dated, weights, cond = _salted(dated, weights, "package_id", hot.get("package_id", []),
+                                       "__salt_package_id", buckets)
+        dated = dated.join(weights, cond, "left").drop("__bk", "__lookup_salt")
+        resolved = resolve_keys(dated, dims, bounded, hot=hot)
     else:
-        resolved = resolve_keys(dated, dims, bounded, {"package_weight": "weight"})
+        resolved = resolve_keys(dated, dims, bounded, {"package_weight": "weight"}, hot=hot)
     return resolved.select(
         "*",
         *[date_key(F.col(d)).alias(k) for k, d in DATE_ROLE_KEYS],
