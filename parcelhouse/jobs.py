@@ -634,3 +634,16 @@ def stream_shipment_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return fact.join(statuses, "status_key", "left").select(
         "shipment_id", key_to_date("transaction_date_key").alias("transaction_date"), "status_code", "total_amount"
     )
+
+
+def export_dirty_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Writes the clean shipments back out as a raw CSV feed and returns that feed as read.
+
+    Dates, money and flags take the mixed forms the carrier sends, so the files can
+    stand in for a live feed; cleaning them again gives the clean shipments back.
+    """
+    from parcelhouse.sources.export import export_raw_feed
+
+    folder = workspace(spark, f"export-{uuid.uuid4().hex}")
+    export_raw_feed("shipments", clean_shipments(spark, feeds_dir), f"{folder}/shipments.csv")
+    return read_feed(spark, FeedSet(folder, fmt="csv"), "shipments")
