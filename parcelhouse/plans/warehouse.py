@@ -10,6 +10,9 @@ write can simply be run again and ends as an uninterrupted run would.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,6 +134,26 @@ class _Steps:
             raise LoadInterrupted(f"load stopped after writing {table}")
 
 
+def run_together(tasks: dict[str, Callable[[], None]], steps: "_Steps") -> None:
+    """Runs independent table writes as concurrent Spark jobs.
+
+    Each write is small next to the cluster, so overlapping them keeps executors busy
+    instead of paying each job's scheduling and planning time one after another. Every
+    write is still atomic on its own; the first failure is raised after all finish.
+    """
+    errors: list[BaseException] = []
+    with ThreadPoolExecutor(max_workers=min(len(tasks), 8)) as pool:
+        futures = {pool.submit(task): name for name, task in tasks.items()}
+        for future in as_completed(futures):
+            error = future.exception()
+            if error is not None:
+                errors.append(error)
+    if errors:
+        raise errors[0]
+    for name in tasks:
+        steps.done(name)
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
@@ -139,18 +162,17 @@ def stage_feeds(spark: SparkSession, feeds: FeedSet, wh: Warehouse, steps: _Step
     """Reads all feeds (each validated first) and replaces the staging tables with them."""
     steps = steps or _Steps(None)
     raw = read_feeds(spark, feeds)
-    for feed in FEEDS:
-        wh.store.replace(f"stg_{feed}", raw[feed])
-        steps.done(f"stg_{feed}")
+    run_together({f"stg_{feed}": partial(wh.store.replace, f"stg_{feed}", raw[feed]) for feed in FEEDS}, steps)
     return {feed: wh.staging(feed) for feed in FEEDS}
 
 
 def clean_feeds(wh: Warehouse, steps: _Steps | None = None) -> dict[str, DataFrame]:
     """Runs the eight cleaning jobs over the staging tables and replaces the clean tables."""
     steps = steps or _Steps(None)
-    for feed in FEEDS:
-        wh.store.replace(f"clean_{feed}", clean_feed(feed, wh.staging(feed)))
-        steps.done(f"clean_{feed}")
+    run_together({
+        f"clean_{feed}": partial(lambda f: wh.store.replace(f"clean_{f}", clean_feed(f, wh.staging(f))), feed)
+        for feed in FEEDS
+    }, steps)
     return {feed: wh.clean(feed) for feed in FEEDS}
 
 
@@ -158,11 +180,10 @@ def load_dimensions(wh: Warehouse, steps: _Steps | None = None) -> None:
     """Replaces the calendar and the seven entity dimensions from the clean tables."""
     steps = steps or _Steps(None)
     clean = {feed: wh.clean(feed) for feed in FEEDS}
-    wh.store.replace(DATE_TABLE, build_dim_date(observed_dates(clean)))
-    steps.done(DATE_TABLE)
+    tasks = {DATE_TABLE: partial(wh.store.replace, DATE_TABLE, build_dim_date(observed_dates(clean)))}
     for table, spec in DIMENSIONS.items():
-        wh.store.replace(table, build_dimension(spec, clean[spec.feed]))
-        steps.done(table)
+        tasks[table] = partial(lambda t, sp: wh.store.replace(t, build_dimension(sp, clean[sp.feed])), table, spec)
+    run_together(tasks, steps)
 
 
 def load_fact_full(wh: Warehouse, load_ts: dt.datetime, steps: _Steps | None = None) -> None:
@@ -210,11 +231,12 @@ def upsert_dimensions(wh: Warehouse, steps: _Steps | None = None) -> None:
     """Appends the batch's new dates and applies a Type 1 upsert to every dimension."""
     steps = steps or _Steps(None)
     clean = {feed: wh.clean(feed) for feed in FEEDS}
-    wh.store.append(DATE_TABLE, append_dates(wh.dimension(DATE_TABLE), observed_dates(clean)))
-    steps.done(DATE_TABLE)
+    tasks = {DATE_TABLE: partial(
+        lambda: wh.store.append(DATE_TABLE, append_dates(wh.dimension(DATE_TABLE), observed_dates(clean))))}
     for table, spec in DIMENSIONS.items():
-        wh.store.replace(table, upsert_type1(spec, wh.dimension(table), clean[spec.feed]))
-        steps.done(table)
+        tasks[table] = partial(
+            lambda t, sp: wh.store.replace(t, upsert_type1(sp, wh.dimension(t), clean[sp.feed])), table, spec)
+    run_together(tasks, steps)
 
 
 def resolved_new_shipments(wh: Warehouse, load_ts: dt.datetime) -> DataFrame:
