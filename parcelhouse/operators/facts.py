@@ -161,9 +161,15 @@ def fact_rows(
 
 
 def key_fact_rows(rows: DataFrame, start: int | Column = 0) -> DataFrame:
-    """Assigns ``shipment_key`` in shipment-id order and keeps the stored fact columns."""
-    order = ["shipment_id", _ROW_ID, "package_key", "package_weight"] if _ROW_ID in rows.columns else [
-        "shipment_id", "transaction_date", "package_key", "package_weight"]
+    """Assigns ``shipment_key`` in (transaction month, shipment id) order; keeps the stored columns.
+
+    Numbering month first makes each range partition cover one month or a slice of
+    one, so the month-partitioned write produces about one file per task instead of
+    one per task and month. Within a month keys follow the shipment id, then the
+    position in the source, which also separates exact copies.
+    """
+    tail = [_ROW_ID] if _ROW_ID in rows.columns else ["transaction_date"]
+    order = [FACT_PARTITION_COLUMN, "shipment_id", *tail, "package_key", "package_weight"]
     keyed = assign_surrogate_keys(rows, "shipment_key", order, start=start)
     cols = [F.col(c).cast("decimal(10,2)").alias(c) if c == "package_weight" else F.col(c) for c in FACT_COLUMNS]
     return keyed.select(*cols, FACT_PARTITION_COLUMN)
