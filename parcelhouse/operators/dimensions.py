@@ -59,23 +59,20 @@ def upsert_type1(spec: DimSpec, dim: DataFrame, batch_clean: DataFrame) -> DataF
 
     Keys only in ``dim`` stay unchanged; keys only in the batch get new surrogate keys
     above the current maximum, in business-key order. The side is chosen by a presence
-    marker, not by per-column ``coalesce``, so a NULL batch value does overwrite.
+    marker, not by per-column ``coalesce``, so a NULL batch value does overwrite. The old
+    table is shuffled once with all its columns (left join to the batch) and once more as
+    keys only (to find the batch's new keys).
     """
     bk, sk = spec.business_key, spec.surrogate_key
-    batch = one_row_per_key(batch_clean, bk).select(
+    batch = one_row_per_key(batch_clean, bk)
+    updates = batch.select(
         bk, *[F.col(c).alias(f"__new_{c}") for c in spec.attributes], F.lit(True).alias("__in_batch")
     )
-    old = dim.select(*spec.columns, F.lit(True).alias("__in_old"))
-    joined = old.join(batch, bk, "full")
     in_batch = F.col("__in_batch").isNotNull()
-    merged = joined.select(
-        F.col(sk),
-        F.col(bk),
-        *[F.when(in_batch, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes],
-        F.col("__in_old").isNotNull().alias("__existing"),
+    existing = dim.select(*spec.columns).join(updates, bk, "left").select(
+        sk, bk, *[F.when(in_batch, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes]
     )
-    existing = merged.where(F.col("__existing")).select(*spec.columns)
-    added = merged.where(~F.col("__existing")).select(bk, *spec.attributes)
+    added = batch.join(dim.select(bk), bk, "left_anti").select(bk, *spec.attributes)
     start = dim.select(F.max(F.col(sk))).scalar()
     keyed = assign_surrogate_keys(added, sk, [bk], start=start)
     return existing.unionByName(keyed.select(*spec.columns))
