@@ -647,3 +647,9 @@ def export_dirty_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
     folder = workspace(spark, f"export-{uuid.uuid4().hex}")
     export_raw_feed("shipments", clean_shipments(spark, feeds_dir), f"{folder}/shipments.csv")
     return read_feed(spark, FeedSet(folder, fmt="csv"), "shipments")
+
+
+@_fact_report
+def branch_pair_lead_time(wh: Warehouse) -> DataFrame:
+    """Finished shipments, mean and 90th percentile of actual days and late share per branch pair."""
+    return analytics.branch_pair_lead_time(wh.fact(), wh.dimension("dim_branch"))

@@ -249,3 +249,28 @@ def package_profile(fact: DataFrame, dim_package: DataFrame) -> DataFrame:
         F.avg(F.col("package_weight").cast("double")).alias("avg_package_weight"),
         _sum28("total_amount").alias("revenue"),
     )
+
+
+def branch_pair_lead_time(fact: DataFrame, dim_branch: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Delivery lead time per origin and destination branch pair, over finished shipments.
+
+    For shipments with a known actual day count: how many there are, their mean and
+    approximate 90th percentile of actual days (rank error at most 1/accuracy of the
+    pair's rows), and the share that took longer than estimated. Aggregated on branch
+    keys with partial aggregation, then labelled from the branch dimension.
+    """
+    finished = fact.where(F.col("actual_days").isNotNull())
+    per_pair = finished.groupBy("origin_branch_key", "destination_branch_key").agg(
+        F.count(F.lit(1)).cast("long").alias("finished_shipments"),
+        F.avg(F.col("actual_days").cast("double")).alias("avg_actual_days"),
+        F.percentile_approx("actual_days", 0.9, accuracy).cast("int").alias("p90_actual_days"),
+        _rate(F.count_if(F.col("actual_days") > F.col("estimated_days")), F.count(F.lit(1))).alias("late_share"),
+    )
+    ids = bounded_broadcast(dim_branch.select("branch_key", "branch_id"))
+    o = ids.select(F.col("branch_key").alias("origin_branch_key"), F.col("branch_id").alias("origin_branch_id"))
+    d = ids.select(F.col("branch_key").alias("destination_branch_key"),
+                   F.col("branch_id").alias("destination_branch_id"))
+    return per_pair.join(o, "origin_branch_key", "left").join(d, "destination_branch_key", "left").select(
+        "origin_branch_id", "destination_branch_id", "finished_shipments", "avg_actual_days",
+        "p90_actual_days", "late_share",
+    )

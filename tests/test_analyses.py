@@ -139,3 +139,23 @@ def test_models_beat_their_bars(spark):
     ).first()
     assert math.sqrt(r.model) <= 0.9 * math.sqrt(r.baseline)
     assert days.where("predicted_days < 0").count() == 0
+
+
+def test_branch_pair_lead_time_against_brute_force(spark, medium_dir, fact):
+    branches = {r.branch_key: r.branch_id for r in
+                jobs.loaded_warehouse(spark, medium_dir).dimension("dim_branch").collect()}
+    groups = defaultdict(list)
+    for r in fact.where("actual_days IS NOT NULL").select(
+            "origin_branch_key", "destination_branch_key", "actual_days", "estimated_days").collect():
+        groups[(branches.get(r.origin_branch_key), branches.get(r.destination_branch_key))].append(r)
+    out = {(r.origin_branch_id, r.destination_branch_id): r for r in jobs.branch_pair_lead_time(spark, medium_dir).collect()}
+    assert out.keys() == groups.keys()
+    for key, rows in groups.items():
+        got, days = out[key], [r.actual_days for r in rows]
+        assert got.finished_shipments == len(rows)
+        assert abs(got.avg_actual_days - sum(days) / len(days)) < 1e-9
+        late = sum(1 for r in rows if r.estimated_days is not None and r.actual_days > r.estimated_days)
+        assert abs(got.late_share - late / len(rows)) < 1e-12
+        assert got.p90_actual_days in days
+        assert sum(1 for x in days if x < got.p90_actual_days) <= 0.91 * len(days)
+        assert sum(1 for x in days if x <= got.p90_actual_days) >= 0.89 * len(days)
