@@ -653,3 +653,9 @@ def export_dirty_csv(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def branch_pair_lead_time(wh: Warehouse) -> DataFrame:
     """Finished shipments, mean and 90th percentile of actual days and late share per branch pair."""
     return analytics.branch_pair_lead_time(wh.fact(), wh.dimension("dim_branch"))
+
+
+@_fact_report
+def refund_on_delivered(wh: Warehouse) -> DataFrame:
+    """Delivered shipments whose payment is marked refunded."""
+    return analytics.refund_on_delivered(wh.fact(), wh.dimension("dim_payment"), wh.dimension(DATE_TABLE))

@@ -274,3 +274,21 @@ def branch_pair_lead_time(fact: DataFrame, dim_branch: DataFrame, accuracy: int
         "origin_branch_id", "destination_branch_id", "finished_shipments", "avg_actual_days",
         "p90_actual_days", "late_share",
     )
+
+
+def refund_on_delivered(fact: DataFrame, dim_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Delivered shipments whose payment is marked refunded: a revenue-leak check.
+
+    The payment dimension is filtered to refunded rows before the join, so only those
+    payments meet the delivered fact rows; repeated fact rows appear repeatedly.
+    """
+    refunded = dim_payment.where(F.col("refund_status") == "Refunded").select(
+        "payment_key", "payment_id", "payment_method", "refund_status"
+    )
+    delivered = fact.where(F.col("is_delivered")).select("shipment_id", "payment_key", "total_amount",
+                                                           "delivery_date_key")
+    dates = bounded_broadcast(dim_date.select(F.col("date_key").alias("delivery_date_key"),
+                                              F.col("full_date").alias("delivery_date")))
+    return delivered.join(refunded, "payment_key").join(dates, "delivery_date_key", "left").select(
+        "shipment_id", "payment_id", "payment_method", "refund_status", "total_amount", "delivery_date"
+    )
