@@ -659,3 +659,9 @@ def branch_pair_lead_time(wh: Warehouse) -> DataFrame:
 def refund_on_delivered(wh: Warehouse) -> DataFrame:
     """Delivered shipments whose payment is marked refunded."""
     return analytics.refund_on_delivered(wh.fact(), wh.dimension("dim_payment"), wh.dimension(DATE_TABLE))
+
+
+@_fact_report
+def customer_reactivation(wh: Warehouse) -> DataFrame:
+    """Customers who came back after three or more months without a shipment."""
+    return analytics.customer_reactivation(wh.fact(), wh.dimension("dim_customer"))

@@ -292,3 +292,24 @@ def refund_on_delivered(fact: DataFrame, dim_payment: DataFrame, dim_date: DataF
     return delivered.join(refunded, "payment_key").join(dates, "delivery_date_key", "left").select(
         "shipment_id", "payment_id", "payment_method", "refund_status", "total_amount", "delivery_date"
     )
+
+
+def customer_reactivation(fact: DataFrame, dim_customer: DataFrame, min_gap_months: int = 3) -> DataFrame:
+    """Customers who came back after ``min_gap_months`` or more months without a shipment.
+
+    Works on the distinct (customer, month) pairs, so the window that compares each
+    active month with the previous one holds at most one row per calendar month per
+    customer, however many shipments a customer sends.
+    """
+    pairs = _customer_months(fact)
+    w = Window.partitionBy("customer_key").orderBy("month")
+    gaps = pairs.select(
+        "customer_key", "month", F.lag("month").over(w).alias("previous_month")
+    ).where(F.col("previous_month").isNotNull()).select(
+        "customer_key",
+        F.col("previous_month").cast("int").alias("previous_month"),
+        F.col("month").cast("int").alias("return_month"),
+        (_month_index(F.col("month")) - _month_index(F.col("previous_month"))).cast("int").alias("gap_months"),
+    ).where(F.col("gap_months") >= min_gap_months)
+    ids = dim_customer.select("customer_key", "customer_id")
+    return gaps.join(ids, "customer_key", "left").select("customer_id", "previous_month", "return_month", "gap_months")
