@@ -119,7 +119,7 @@ def test_latest_status_forecast_and_dashboard_run(spark, medium_dir):
 
 
 def test_models_beat_their_bars(spark):
-    """Held-out quality at the scale where the holdout is large enough to judge."""
+    """Held-out quality at the scale where the holdout is large enough to measure."""
     import os
 
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
