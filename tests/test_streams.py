@@ -56,3 +56,26 @@ def test_validation_accounts_for_every_row(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/shipments.parquet")
     assert quarantine.count() + clean.count() == raw.count()
     assert clean.where("transaction_date IS NULL").count() == 0
+
+
+def test_ingest_appends_each_dated_id_once(spark):
+    import datetime as dt
+
+    from parcelhouse.plans.warehouse import Warehouse, full_load
+    from parcelhouse.sources.feeds import FeedSet
+
+    folder = _feeds(spark)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    full_load(spark, FeedSet(folder), wh)
+    root = tempfile.mkdtemp(prefix="stream-")
+    source = (folder, "shipments{,_delta}.parquet")
+    load_ts = dt.datetime(2026, 1, 1)
+    fact = streams.shipment_ingest(spark, source, root, wh.dimensions(), load_ts)
+    rows = {r.shipment_id: r for r in fact.collect()}
+    assert sorted(rows) == ["S1", "S2"] and fact.count() == 2
+    # The first file wins: later versions of an id already appended are ignored.
+    assert rows["S1"].transaction_date_key == 20250105
+    keys = sorted(r.shipment_key for r in rows.values())
+    assert len(set(keys)) == 2 and keys[0] >= 1
+    again = streams.shipment_ingest(spark, source, root, wh.dimensions(), load_ts)
+    assert again.count() == 2
