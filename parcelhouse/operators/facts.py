@@ -31,13 +31,6 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def key_lookup(dims: dict[str, DataFrame], table: str, bounded: dict[str, bool]) -> DataFrame:
-    """(business key, surrogate key) pairs of a dimension, broadcast if proven small."""
-    spec = DIMENSIONS[table]
-    pairs = dims[table].select(spec.business_key, spec.surrogate_key)
-    return F.broadcast(pairs) if bounded.get(table, False) else pairs
-
-
 def small_dimension_flags(dims: dict[str, DataFrame]) -> dict[str, bool]:
     """Which of the normally small dimensions are actually within the broadcast bound."""
     return {t: has_at_most(dims[t], BROADCAST_MAX_ROWS) for t in SMALL_DIMENSIONS if t in dims}

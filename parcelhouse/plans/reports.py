@@ -36,10 +36,6 @@ def _rate(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def _count_true(c: str) -> Column:
-    return F.count_if(F.col(c)).cast("long")
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint only when the row count is checked to be within ``max_rows``."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
