@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.components import components
 from parcelhouse.llm.shingles import mixed, shingle_set
-from parcelhouse.llm.tables import read_table, text_values
+from parcelhouse.llm.tables import read_table, stored, text_values
 from parcelhouse.session import ensure_checkpoint_dir
 
 #: Hash buckets that count shingles, in slices that are summed apart.
@@ -154,9 +154,11 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * common >= percent * (len(x) + len(y) - common))
         return pd.Series(out)
 
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("s").alias("sb")), "b")
-            .where(similar("sa", "sb")).select("a", "b"))
+    # Each pair fetches its two sets; pairs are broadcast to the sets if they are few.
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
+    few = pairs.limit(_FEW + 1).count() <= _FEW
+    return (sets.join(F.broadcast(ends) if few else ends, "id").groupBy("a", "b").agg(F.collect_list("s").alias("s"))
+            .where(similar(F.col("s")[0], F.col("s")[1])).select("a", "b"))
 
 
 def link_classes(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,11 +179,11 @@ def link_classes(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             # Every class meets the hub that it shares most keys with.
             pairs = (open_lists.where("id <> hub").groupBy("id", "hub").count()
                      .groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-                     .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct())
+                     .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint())
         else:
             other = open_lists.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = (open_lists.select("key", F.col("id").alias("a"), "component").join(other, "key")
-                     .where("a < b and component <> other").select("a", "b").distinct())
+                     .where("a < b and component <> other").select("a", "b").distinct().checkpoint())
         links = links.union(linked(pairs, sets, percent)).checkpoint()
         labels = components(links).checkpoint()
     return links
@@ -198,11 +200,11 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "
     classes = members.where("n > 0").groupBy("same").agg(F.min("id").alias("class"))
     of_class = members.join(classes, "same", "left").select("id", "n", F.coalesce("class", "id").alias("class")).checkpoint()
 
-    index = build_index(texts, frequency_classes(described), width, percent)
+    index = stored(build_index(texts, frequency_classes(described), width, percent))
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     lists = (index.join(shared.select("key"), "key").join(of_class.select("id", "class"), "id")
              .select("key", F.col("class").alias("id")).distinct().checkpoint())
-    sets = shingle_sets(selected(texts, lists.select("id").distinct()), width).checkpoint()
+    sets = stored(shingle_sets(selected(texts, lists.select("id").distinct()), width))
     links = link_classes(lists, sets, percent)
     found = components(links.union(of_class.where("id <> class").select("id", "class")))
     return (of_class.join(found, "id", "left")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.burrows_wheeler import repeated_starts
 from parcelhouse.llm.shingles import mixed, powers
-from parcelhouse.llm.tables import read_table, text_values
+from parcelhouse.llm.tables import read_table, stored, text_values
 from parcelhouse.session import ensure_checkpoint_dir
 
 LENGTH = 400
@@ -80,11 +80,12 @@ def anchored(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows = [pd.DataFrame(dict(zip(columns, arrays))).assign(id=key)
-                        for key, text in zip(part["id"], text_values(part["text"]))
-                        for arrays in stretches(text.encode("utf-8", "surrogatepass"), length)]
-                if rows:
-                    yield pd.concat(rows)
+                found = [(key, arrays) for key, text in zip(part["id"], text_values(part["text"]))
+                         for arrays in stretches(text.encode("utf-8", "surrogatepass"), length)]
+                if found:
+                    rows = {c: np.concatenate([arrays[i] for _, arrays in found]) for i, c in enumerate(columns)}
+                    rows["id"] = np.repeat([key for key, _ in found], [len(arrays[0]) for _, arrays in found])
+                    yield pd.DataFrame(rows)
 
     return texts.mapInPandas(find, "anchor long, content long, start long, starts long, origin long, id long")
 
@@ -102,11 +103,13 @@ def with_bytes(rows: DataFrame, texts: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, rows in zip(batch["id"], text_values(batch["text"]), batch["rows"]):
-                data = text.encode("utf-8", "surrogatepass")
-                yield pd.DataFrame([(r["anchor"], key, r["start"], r["starts"], r["origin"],
-                                     data[r["start"]:r["start"] + r["starts"] + length - 1]) for r in rows],
-                                   columns=["anchor", "id", "start", "starts", "origin", "bytes"])
+            for at in range(0, len(batch), 50):
+                part, out = batch.iloc[at:at + 50], []
+                for key, text, rows in zip(part["id"], text_values(part["text"]), part["rows"]):
+                    data = text.encode("utf-8", "surrogatepass")
+                    out += [(r["anchor"], key, r["start"], r["starts"], r["origin"],
+                             data[r["start"]:r["start"] + r["starts"] + length - 1]) for r in rows]
+                yield pd.DataFrame(out, columns=["anchor", "id", "start", "starts", "origin", "bytes"])
 
     return joined.mapInPandas(cut, "anchor long, id long, start long, starts long, origin long, bytes binary")
 
@@ -161,7 +164,7 @@ def split(rows: DataFrame, length: int, step: int) -> DataFrame:
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(id, start, starts): where strings start that also start elsewhere; ranges may touch or overlap."""
-    found = anchored(texts, length)
+    found = stored(anchored(texts, length))
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = found.join(twice, "anchor").checkpoint()
     kinds = shared.groupBy("anchor", "content").agg(

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelhouse.session import workspace
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The table written to the shared checkpoint folder and read back, so that it is computed once."""
+    path = workspace(df.sparkSession, f"text-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def fresh_name(df: DataFrame, stem: str) -> str:
     """A column name that the table does not have yet, ignoring case."""
     taken = {c.lower() for c in df.columns}
