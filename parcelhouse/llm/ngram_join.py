@@ -23,7 +23,7 @@ and no links. Rows with a NULL id are left out; rows that share an id count as l
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -84,7 +84,8 @@ def frequency_classes(counted: DataFrame) -> np.ndarray:
     for row in some.groupBy("slice").applyInPandas(add, "slice int, counts binary").collect():
         total[row["slice"] * _SLICE:(row["slice"] + 1) * _SLICE] = np.frombuffer(row["counts"], np.int64)
     usual = np.median(total)
-    excess = total - usual - 6 * np.sqrt(usual) - 16
+    # A rare shingle taken for a frequent one does no harm: it only moves back in the order.
+    excess = total - usual - 2 * np.sqrt(usual) - 3
     return np.where(excess > 0, 1 + np.log2(np.maximum(excess, 1)), 0).astype(np.uint8)
 
 
@@ -131,34 +132,57 @@ def selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "id", "left_semi")
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """The set's size, and for each of 4096 buckets whether it holds an odd number of the shingles."""
+    odd = np.bincount((shingles >> np.uint64(52)).astype(np.int64), minlength=4096) & 1
+    return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(bool)).tobytes()
+
+
+def outlines_allow(a: bytes, b: bytes, percent: int) -> bool:
+    """False if the sets cannot be similar: every bucket odd in one set only stands for a shingle they don't share."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    apart = max(int(np.bitwise_count(x[1:] ^ y[1:]).sum()), abs(int(x[0]) - int(y[0])))
+    return (100 + percent) * apart <= (100 - percent) * (int(x[0]) + int(y[0]))
+
+
+def sets_similar(a: bytes, b: bytes, percent: int) -> bool:
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
+    """(id, outline, members) with the sorted shingles of each document."""
+
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
-                yield pd.DataFrame({"id": part["id"], "s": [shingle_set(t, width).tobytes() for t in text_values(part["text"])]})
+                found = [shingle_set(t, width) for t in text_values(part["text"])]
+                yield pd.DataFrame({"id": part["id"], "outline": [outline(s) for s in found],
+                                    "members": [s.tobytes() for s in found]})
 
-    return docs.mapInPandas(sets, "id long, s binary")
+    return docs.mapInPandas(sets, "id long, outline binary, members binary")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough; full sets are fetched only where the outlines allow it."""
+    for column, test in (("outline", outlines_allow), ("members", sets_similar)):
+        pairs = passing(pairs, sets.select("id", F.col(column).alias("s")), test, percent).checkpoint()
+    return pairs
+
+
+def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
+    """The pairs whose values (id, s) pass the test. Pairs are broadcast to the values if they are few."""
 
     @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-            common = int((y[at] == x).sum())
-            out.append(100 * common >= percent * (len(x) + len(y) - common))
-        return pd.Series(out)
-
-    # Each pair fetches its two sets; pairs are broadcast to the sets if they are few.
+    def passes(both: pd.Series) -> pd.Series:
+        return pd.Series([test(a, b, percent) for a, b in both])
+
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id"), "a", "b")
     few = pairs.limit(_FEW + 1).count() <= _FEW
-    return (sets.join(F.broadcast(ends) if few else ends, "id").groupBy("a", "b").agg(F.collect_list("s").alias("s"))
-            .where(similar(F.col("s")[0], F.col("s")[1])).select("a", "b"))
+    return (values.join(F.broadcast(ends) if few else ends, "id").groupBy("a", "b").agg(F.collect_list("s").alias("s"))
+            .where(passes("s")).select("a", "b"))
 
 
 def link_classes(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,7 +208,7 @@ def link_classes(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             other = open_lists.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
             pairs = (open_lists.select("key", F.col("id").alias("a"), "component").join(other, "key")
                      .where("a < b and component <> other").select("a", "b").distinct().checkpoint())
-        links = links.union(linked(pairs, sets, percent)).checkpoint()
+        links = links.union(linked(pairs, sets, percent))
         labels = components(links).checkpoint()
     return links
 
