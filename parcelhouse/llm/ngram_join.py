@@ -41,7 +41,7 @@ _SLICE = BUCKETS // SLICES
 #: Up to so many ids are broadcast to select documents.
 _FEW = 500_000
 #: Comparisons of one partner per class before all remaining pairs are compared.
-_ROUNDS = 3
+_ROUNDS = 2
 
 
 def buckets(shingles: np.ndarray) -> np.ndarray:
