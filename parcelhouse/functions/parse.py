@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from parcelhouse import rules
 from parcelhouse.functions.text import blank_to_null_sql, norm_sql, quote_name, quote_text
 
-PLAIN_INT = "^[+-]?[0-9]+$"
-PLAIN_DECIMAL = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-MONEY_DIGITS = "^[+-]?[0-9]{1,16}$"
+# \z is the very end of the text; $ would also match before a final line break.
+PLAIN_INT = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+MONEY_DIGITS = r"^[+-]?[0-9]{1,16}\z"
 
 # Shape of the text each accepted date form can read, in the order of rules.DATE_FORMATS.
 # A parse is only attempted on text of the right shape: failed parses are expensive
@@ -48,7 +49,9 @@ def int_sql(c: str) -> str:
 
 
 def plain_decimal_sql(value: str, precision: int = 10, scale: int = 2) -> str:
-    rounded = f"round(try_cast({value} AS DECIMAL(38,10)), {scale})"
+    # Only the first digit after the scale decides; a cast that rounds further digits would round twice.
+    cut = f"regexp_replace({value}, '([.][0-9]{{{scale + 1}}})[0-9]+', '$1')"
+    rounded = f"round(try_cast({cut} AS DECIMAL(38,10)), {scale})"
     return (f"CASE WHEN {value} RLIKE {quote_text(PLAIN_DECIMAL)} "
             f"THEN try_cast({rounded} AS DECIMAL({precision},{scale})) END")
 

@@ -510,10 +510,12 @@ def feed_quality_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def incremental_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """The whole fact after applying the delta batch to the loaded warehouse.
 
-    When the gate refuses the append, the fact is returned unchanged and the refused
-    rows stay in the warehouse's gate_rejections table.
+    When the gate refuses the append, the job fails with its error; the fact is unchanged and
+    the refused rows stay in the warehouse's gate_rejections table.
     """
-    wh, _ = incremented_warehouse(spark, feeds_dir)
+    wh, refused = incremented_warehouse(spark, feeds_dir)
+    if refused is not None:
+        raise refused
     return wh.fact()
 
 
@@ -562,10 +564,7 @@ def incremental_replay(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Applies the delta batch a second time and counts the warehouse tables afterwards."""
     once, _ = incremented_warehouse(spark, feeds_dir)
     twice = once.fork(workspace(spark, f"replay-{uuid.uuid4().hex}"))
-    try:
-        incremental_load(spark, FeedSet(feeds_dir).delta(), twice)
-    except UnmappedReferenceError:
-        pass
+    incremental_load(spark, FeedSet(feeds_dir).delta(), twice)
     tables = {DATE_TABLE: twice.dimension(DATE_TABLE)}
     tables.update({t: twice.dimension(t) for t in DIMENSIONS})
     tables[FACT_TABLE] = twice.fact()
@@ -581,10 +580,7 @@ def incremental_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
         incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS, stop_after="dim_package")
     except LoadInterrupted:
         pass
-    try:
-        incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS)
-    except UnmappedReferenceError:
-        pass
+    incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS)
     return wh.fact()
 
 

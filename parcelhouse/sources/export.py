@@ -107,6 +107,7 @@ def export_raw_feed(feed: str, clean: DataFrame, path: str) -> None:
         render_raw_feed(feed, clean).write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -3,7 +3,9 @@
 A feed is read as text only: no trimming, typing or filtering happens here. Its
 columns must match the declared names and order, otherwise the read fails before any
 staging table is written. Parquet and CSV feeds are supported; CSV is read with a
-header, Spark's quoting rules and ``FAILFAST`` so that a malformed line stops the job.
+header, standard quoting (a quote inside a quoted text is doubled, and line breaks may
+stand there) and ``FAILFAST`` so that a malformed line stops the job. Such files cannot be
+split, so a large CSV feed should come as a folder of many files.
 """
 
 from __future__ import annotations
@@ -57,6 +59,8 @@ def read_feed(spark: SparkSession, feeds: FeedSet, feed: str) -> DataFrame:
                 .option("enforceSchema", False)
                 .option("mode", "FAILFAST")
                 .option("encoding", "UTF-8")
+                .option("escape", '"')
+                .option("multiLine", True)
                 .csv(path)
             )
         else:
@@ -68,20 +72,7 @@ def read_feed(spark: SparkSession, feeds: FeedSet, feed: str) -> DataFrame:
     bad = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.StringType)]
     if bad:
         raise FeedSchemaError(f"feed {feed!r} at {path} has non-text columns {bad}")
-    return spread(df.select(*[F.col(c) for c in expected]))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Gives a feed at least one task per core.
-
-    A feed that arrives as a few unsplittable files (one Parquet row group, say) would
-    otherwise be cleaned by a single task. Large feeds already have more input splits
-    than cores and are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.select(*[F.col(c) for c in expected])
 
 
 def read_feeds(spark: SparkSession, feeds: FeedSet, names: list[str] | None = None) -> dict[str, DataFrame]:

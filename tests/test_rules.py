@@ -62,7 +62,8 @@ def test_integers_are_plain_and_32_bit(spark):
 
 
 def test_lengths_round_half_up(spark):
-    assert _apply(spark, ["47,9", "11.5", "1.005", "x"], parse_decimal) == [None, Decimal("11.50"), Decimal("1.01"), None]
+    assert _apply(spark, ["47,9", "11.5", "1.005", "x", "1.00499999999", "3\n"], parse_decimal) == [
+        None, Decimal("11.50"), Decimal("1.01"), None, Decimal("1.00"), None]
 
 
 def test_flags(spark):

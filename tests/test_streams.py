@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from feeds import shipment, write_feeds
@@ -38,6 +39,15 @@ def test_latest_status_follows_arrival_order(spark):
     assert again == out
 
 
+def test_latest_status_does_not_depend_on_file_times(spark):
+    folder = _feeds(spark)
+    for age, name in enumerate(("shipments.parquet", "shipments_delta.parquet")):
+        os.utime(os.path.join(folder, name), (1_700_000_000 - 1000 * age,) * 2)
+    out = {r.shipment_id: r.status_code for r in streams.latest_status(
+        spark, (folder, "shipments{,_delta}.parquet"), tempfile.mkdtemp(prefix="stream-")).collect()}
+    assert out == {"S1": "RTR", "S2": "FAIL"}
+
+
 def test_alerts_resume_without_repeats(spark):
     folder = _feeds(spark)
     root = tempfile.mkdtemp(prefix="stream-")
