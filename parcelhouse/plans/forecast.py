@@ -1,9 +1,9 @@
 """Daily shipment volume forecast per origin branch.
 
-A seasonal-naive model with level correction: for each branch, the forecast for a
-future day is the branch's mean volume on that weekday over the last ``history_weeks``
-weeks of data (days without shipments count as zero). It is cheap, robust to hot
-branches (everything is a per-branch aggregate) and easy to audit. The horizon starts
+For each branch, the forecast for a future day is the branch's weighted mean volume on
+that weekday over all weeks of data (days without shipments count as zero). A week counts
+half as much as one ``half_life_weeks`` later, so the level follows recent weeks. Everything
+is one per-branch aggregate, which is robust to hot branches and easy to audit. The horizon starts
 the day after the last transaction date in the fact.
 """
 
@@ -17,15 +17,17 @@ from parcelhouse.plans.reports import bounded_broadcast
 
 
 def daily_volume_forecast(fact: DataFrame, dim_branch: DataFrame, horizon_days: int = 28,
-                          history_weeks: int = 8) -> DataFrame:
+                          half_life_weeks: float = 4.0) -> DataFrame:
     daily = fact.groupBy("origin_branch_key", "transaction_date_key").agg(F.count(F.lit(1)).alias("n"))
     daily = daily.select("origin_branch_key", key_to_date("transaction_date_key").alias("day"), "n")
-    last_day = fact.select(F.max("transaction_date_key")).scalar()
-    last = key_to_date(last_day)
-    window_start = F.date_sub(last, 7 * history_weeks - 1)
-    recent = daily.where(F.col("day") >= window_start)
-    per_weekday = recent.groupBy("origin_branch_key", F.dayofweek("day").alias("weekday")).agg(
-        F.sum("n").alias("total")
+    last = key_to_date(fact.select(F.max("transaction_date_key")).scalar())
+    first = key_to_date(fact.select(F.min("transaction_date_key")).scalar())
+    fade = 0.5 ** (1 / half_life_weeks)
+    weeks = F.floor(F.datediff(last, first) / 7) + 1
+    all_weights = (1 - F.pow(F.lit(fade), weeks)) / (1 - fade)
+    weight = F.pow(F.lit(fade), F.floor(F.datediff(last, F.col("day")) / 7))
+    per_weekday = daily.groupBy("origin_branch_key", F.dayofweek("day").alias("weekday")).agg(
+        F.sum(F.col("n") * weight).alias("total")
     )
     branches = daily.select("origin_branch_key").distinct()
     horizon = branches.select(
@@ -37,7 +39,7 @@ def daily_volume_forecast(fact: DataFrame, dim_branch: DataFrame, horizon_days:
         & (F.dayofweek("forecast_date") == per_weekday["weekday"]), "left"
     ).select(
         horizon["origin_branch_key"], "forecast_date",
-        (F.coalesce(F.col("total"), F.lit(0)) / F.lit(history_weeks)).cast("double").alias("forecast_shipments"),
+        (F.coalesce(F.col("total"), F.lit(0)) / all_weights).cast("double").alias("forecast_shipments"),
     )
     names = bounded_broadcast(dim_branch.select(F.col("branch_key").alias("origin_branch_key"),
                                                 F.col("branch_id").alias("origin_branch_id")))
