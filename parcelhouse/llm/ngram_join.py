@@ -138,6 +138,12 @@ def outline(shingles: np.ndarray) -> bytes:
     return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(bool)).tobytes()
 
 
+def folded(full: bytes) -> bytes:
+    """The outline with an eighth of the buckets."""
+    parts = np.frombuffer(full, np.uint64)
+    return parts[:1].tobytes() + np.bitwise_xor.reduce(parts[1:].reshape(8, -1)).tobytes()
+
+
 def outlines_allow(a: bytes, b: bytes, percent: int) -> bool:
     """False if the sets cannot be similar: every bucket odd in one set only stands for a shingle they don't share."""
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -151,25 +157,26 @@ def sets_similar(a: bytes, b: bytes, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(id, outline, members) with the sorted shingles of each document."""
+def describe_sets(docs: DataFrame, width: int, columns: dict[str, Callable[[np.ndarray], bytes]]) -> DataFrame:
+    """(id, ...) with each column's function of the document's sorted shingles."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
                 found = [shingle_set(t, width) for t in text_values(part["text"])]
-                yield pd.DataFrame({"id": part["id"], "outline": [outline(s) for s in found],
-                                    "members": [s.tobytes() for s in found]})
+                yield pd.DataFrame({"id": part["id"], **{name: [of(s) for s in found] for name, of in columns.items()}})
 
-    return docs.mapInPandas(sets, "id long, outline binary, members binary")
+    return docs.mapInPandas(sets, ", ".join(["id long", *(f"{name} binary" for name in columns)]))
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; full sets are fetched only where the outlines allow it."""
-    for column, test in (("outline", outlines_allow), ("members", sets_similar)):
-        pairs = passing(pairs, sets.select("id", F.col(column).alias("s")), test, percent).checkpoint()
-    return pairs
+def linked(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; full sets are built only where the outlines allow it."""
+    for column in ("brief", "full"):
+        pairs = passing(pairs, outlines.select("id", F.col(column).alias("s")), outlines_allow, percent).checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = describe_sets(selected(texts, ends), width, {"s": np.ndarray.tobytes})
+    return passing(pairs, sets, sets_similar, percent).checkpoint()
 
 
 def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes, int], bool], percent: int) -> DataFrame:
@@ -185,30 +192,37 @@ def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes, i
             .where(passes("s")).select("a", "b"))
 
 
-def link_classes(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all classes which similar pairs in the lists (key, id) connect."""
+def link_classes(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all classes which similar pairs in the lists (key, id, n) connect.
+
+    Sets of sizes too far apart to be similar are never paired.
+    """
+    sizes_allow = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     links = lists.sparkSession.createDataFrame([], "a long, b long")
-    labels = None
+    labels = outlines = None
     for turn in range(_ROUNDS + 1):
         now = lists.withColumn("component", F.col("id"))
         if labels is not None:
             now = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_keys = (now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.min_by("id", F.xxhash64("id", F.lit(turn))).alias("hub"))
-                     .where("low <> high").select("key", "hub"))
+                                            F.min_by(F.struct("id", "n"), F.xxhash64("id", F.lit(turn))).alias("hub"))
+                     .where("low <> high").select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("m")))
         open_lists = now.join(open_keys, "key").checkpoint()
         if open_lists.isEmpty():
             break
+        if outlines is None:
+            outlines = stored(describe_sets(selected(texts, open_lists.select("id").distinct()), width,
+                                            {"brief": lambda s: folded(outline(s)), "full": outline}))
         if turn < _ROUNDS:
             # Every class meets the hub that it shares most keys with.
-            pairs = (open_lists.where("id <> hub").groupBy("id", "hub").count()
+            pairs = (open_lists.where(f"id <> hub and {sizes_allow}").groupBy("id", "hub").count()
                      .groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
                      .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint())
         else:
-            other = open_lists.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-            pairs = (open_lists.select("key", F.col("id").alias("a"), "component").join(other, "key")
-                     .where("a < b and component <> other").select("a", "b").distinct().checkpoint())
-        links = links.union(linked(pairs, sets, percent))
+            other = open_lists.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+            pairs = (open_lists.select("key", F.col("id").alias("a"), "n", "component").join(other, "key")
+                     .where(f"a < b and component <> other and {sizes_allow}").select("a", "b").distinct().checkpoint())
+        links = links.union(linked(pairs, outlines, texts, width, percent))
         labels = components(links).checkpoint()
     return links
 
@@ -226,10 +240,9 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "
 
     index = stored(build_index(texts, frequency_classes(described), width, percent))
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    lists = (index.join(shared.select("key"), "key").join(of_class.select("id", "class"), "id")
-             .select("key", F.col("class").alias("id")).distinct().checkpoint())
-    sets = stored(shingle_sets(selected(texts, lists.select("id").distinct()), width))
-    links = link_classes(lists, sets, percent)
+    lists = (index.join(shared.select("key"), "key").join(of_class, "id")
+             .select("key", F.col("class").alias("id"), "n").distinct().checkpoint())
+    links = link_classes(lists, texts, width, percent)
     found = components(links.union(of_class.where("id <> class").select("id", "class")))
     return (of_class.join(found, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
