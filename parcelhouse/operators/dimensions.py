@@ -48,9 +48,9 @@ def append_dates(dim_date: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def build_dimension(spec: DimSpec, clean: DataFrame) -> DataFrame:
-    """One keyed row per business key, keys 1..n in business-key order."""
+    """One keyed row per business key."""
     rows = one_row_per_key(clean, spec.business_key)
-    keyed = assign_surrogate_keys(rows, spec.surrogate_key, [spec.business_key])
+    keyed = assign_surrogate_keys(rows, spec.surrogate_key)
     return keyed.select(*spec.columns)
 
 
@@ -58,7 +58,7 @@ def upsert_type1(spec: DimSpec, dim: DataFrame, batch_clean: DataFrame) -> DataF
     """Type 1 upsert: matched keys keep their surrogate key and take every batch attribute.
 
     Keys only in ``dim`` stay unchanged; keys only in the batch get new surrogate keys
-    above the current maximum, in business-key order. The side is chosen by a presence
+    above the current maximum. The side is chosen by a presence
     marker, not by per-column ``coalesce``, so a NULL batch value does overwrite. The old
     table is shuffled once with all its columns (left join to the batch) and once more as
     keys only (to find the batch's new keys).
@@ -74,5 +74,5 @@ def upsert_type1(spec: DimSpec, dim: DataFrame, batch_clean: DataFrame) -> DataF
     )
     added = batch.join(dim.select(bk), bk, "left_anti").select(bk, *spec.attributes)
     start = dim.select(F.max(F.col(sk))).scalar()
-    keyed = assign_surrogate_keys(added, sk, [bk], start=start)
+    keyed = assign_surrogate_keys(added, sk, start=start)
     return existing.unionByName(keyed.select(*spec.columns))

@@ -23,8 +23,6 @@ from parcelhouse.schemas import (
 SMALL_DIMENSIONS = ("dim_branch", "dim_service", "dim_status")
 BROADCAST_MAX_ROWS = 1_000_000
 
-_ROW_ID = "__source_row"
-
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
@@ -114,11 +112,6 @@ def missing_key_count(cols: list[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0)).cast("int")
 
 
-def with_source_row_id(clean_shipments: DataFrame) -> DataFrame:
-    """Tags each clean row with its position in the stored scan, a tie-breaker for exact copies."""
-    return clean_shipments.withColumn(_ROW_ID, F.monotonically_increasing_id())
-
-
 def fact_rows(
     shipments: DataFrame,
     dims: dict[str, DataFrame],
@@ -154,16 +147,12 @@ def fact_rows(
 
 
 def key_fact_rows(rows: DataFrame, start: int | Column = 0) -> DataFrame:
-    """Assigns ``shipment_key`` in (transaction month, shipment id) order; keeps the stored columns.
+    """Assigns ``shipment_key`` above ``start`` and keeps the stored columns.
 
-    Numbering month first makes each range partition cover one month or a slice of
-    one, so the month-partitioned write produces about one file per task instead of
-    one per task and month. Within a month keys follow the shipment id, then the
-    position in the source, which also separates exact copies.
+    Rows are gathered by transaction month first, with large months split over several tasks, so
+    that the month-partitioned write produces few, large files.
     """
-    tail = [_ROW_ID] if _ROW_ID in rows.columns else ["transaction_date"]
-    order = [FACT_PARTITION_COLUMN, "shipment_id", *tail, "package_key", "package_weight"]
-    keyed = assign_surrogate_keys(rows, "shipment_key", order, start=start)
+    keyed = assign_surrogate_keys(rows.hint("rebalance", FACT_PARTITION_COLUMN), "shipment_key", start=start)
     cols = [F.col(c).cast("decimal(10,2)").alias(c) if c == "package_weight" else F.col(c) for c in FACT_COLUMNS]
     return keyed.select(*cols, FACT_PARTITION_COLUMN)
 

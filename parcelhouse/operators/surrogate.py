@@ -1,68 +1,23 @@
-"""Dense surrogate keys without a single-partition window.
+"""Surrogate keys, assigned by the tasks that write the rows.
 
-A global ``row_number()`` funnels every row through one task. Instead the rows are
-range-partitioned on the ordering columns and sorted within each partition; each
-row's position inside its partition is read from ``monotonically_increasing_id``.
-The positions are frozen with ``checkpoint()`` (range bounds are sampled, so a
-recomputation could move rows between partitions), partition sizes are counted, and
-each row adds the running total of the sizes of the partitions before its own. The
-result equals ``row_number() OVER (ORDER BY order_cols)`` plus ``start``.
-
-Only the per-partition counts (one row per partition) are broadcast. A table whose
-row count is checked to be at most ``SMALL_TABLE_ROWS`` skips all of this and is
-numbered by one ordered window in a single task, which is cheaper at that size.
+Keys are distinct and positive but neither dense nor in any order, so tables of every size
+are numbered without a shuffle, a count or a stored copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.session import ensure_checkpoint_dir
-
-SMALL_TABLE_ROWS = 100_000
-
-_PID = "__pid"
-_MID = "__mid"
-_OFFSET = "__offset"
-
 
-def assign_surrogate_keys(
-    df: DataFrame,
-    key_col: str,
-    order_cols: list[str],
-    start: int | Column = 0,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Adds ``key_col`` = start + 1, start + 2, ... in ``order_cols`` order, as the first column.
+def assign_surrogate_keys(df: DataFrame, key_col: str, start: int | Column = 0) -> DataFrame:
+    """Adds ``key_col`` as the first column, with distinct keys above ``start``.
 
     ``start`` may be a scalar-subquery column, such as the largest existing key of a
-    table (``dim.select(max(key)).scalar()``), so it is computed inside the same plan.
+    table (``dim.select(max(key)).scalar()``); NULL counts as 0. The result must be written
+    as it is: a shuffle after the numbering could give a row another key when a lost task
+    runs again.
     """
-    spark = df.sparkSession
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    start_col = F.coalesce(start_col.cast("long"), F.lit(0))
-    if df.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS:
-        order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        keyed = df.withColumn(key_col, (start_col + F.row_number().over(order)).cast("long"))
-        return keyed.select(key_col, *[c for c in df.columns if c != key_col])
-    ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    positioned = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_cols])
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    sizes = positioned.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        _PID,
-        (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias(_OFFSET),
-    ).fillna(0, subset=[_OFFSET])
-    offsets = offsets.select(_PID, (F.col(_OFFSET) + start_col).alias(_OFFSET))
-    position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    keyed = positioned.join(F.broadcast(offsets), _PID).withColumn(
-        key_col, (F.col(_OFFSET) + position + 1).cast("long")
-    )
-    return keyed.select(key_col, *[c for c in df.columns if c != key_col])
+    first = F.coalesce((start if isinstance(start, Column) else F.lit(start)).cast("long"), F.lit(0))
+    return df.select((first + F.monotonically_increasing_id() + 1).alias(key_col),
+                     *[c for c in df.columns if c != key_col])

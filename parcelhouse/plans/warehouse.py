@@ -33,7 +33,6 @@ from parcelhouse.operators.facts import (
     select_new_shipments,
     small_dimension_flags,
     unmapped_references,
-    with_source_row_id,
 )
 from parcelhouse.schemas import (
     CLEAN_SCHEMAS,
@@ -191,7 +190,7 @@ def load_fact_full(wh: Warehouse, load_ts: dt.datetime, steps: _Steps | None = N
     steps = steps or _Steps(None)
     dims = wh.dimensions()
     bounded = small_dimension_flags(dims)
-    shipments = with_source_row_id(wh.clean("shipments"))
+    shipments = wh.clean("shipments")
     rows = fact_rows(shipments, dims, bounded, wh.clean("packages").select("package_id", "weight"), load_ts)
     wh.store.replace(FACT_TABLE, key_fact_rows(rows), partition_by=[FACT_PARTITION_COLUMN])
     steps.done(FACT_TABLE)
@@ -286,7 +285,8 @@ def incremental_load(
     upsert_dimensions(wh, steps)
     try:
         append_new_shipments(wh, load_ts, steps)
-    finally:
-        if not (stop_after == FACT_TABLE):
-            _write_audit(wh, "incremental", steps)
+    except UnmappedReferenceError:
+        _write_audit(wh, "incremental", steps)
+        raise
+    _write_audit(wh, "incremental", steps)
     return wh.fact()

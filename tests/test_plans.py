@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelhouse import jobs
-from parcelhouse.operators.facts import fact_rows, small_dimension_flags, with_source_row_id
+from parcelhouse.operators.facts import fact_rows, small_dimension_flags
 from parcelhouse.plans import reports
 
 
@@ -33,7 +33,7 @@ def test_fact_sized_dimensions_are_never_broadcast(spark, small_dir):
     dims = wh.dimensions()
     flags = small_dimension_flags(dims)
     assert set(flags) == {"dim_branch", "dim_service", "dim_status"}
-    rows = fact_rows(with_source_row_id(wh.clean("shipments")), dims, flags,
+    rows = fact_rows(wh.clean("shipments"), dims, flags,
                      wh.clean("packages").select("package_id", "weight"), None)
     logical = rows._jdf.queryExecution().optimizedPlan().toString()
     for line in logical.splitlines():

@@ -72,34 +72,26 @@ def incremented(spark, feeds_dir, base_load):
     return wh
 
 
-def test_full_load_keeps_repeats_and_keys_are_dense(base_load):
+def test_full_load_keeps_repeats_and_keys_are_distinct(base_load):
     wh = base_load
     fact = wh.fact()
     assert fact.count() == 3
-    keys = sorted(r[0] for r in fact.select("shipment_key").collect())
-    assert keys == [1, 2, 3]
-    assert [r.courier_id for r in wh.dimension("dim_courier").orderBy("courier_key").collect()] == ["CR1", "UNKNOWN"]
+    keys = {r[0] for r in fact.select("shipment_key").collect()}
+    assert len(keys) == 3 and min(keys) > 0
+    assert sorted(r.courier_id for r in wh.dimension("dim_courier").collect()) == ["CR1", "UNKNOWN"]
     assert fact.where(F.col("courier_key").isNull()).count() == 0
 
 
-def test_keys_do_not_depend_on_partitioning(spark):
-    rows = [(f"K{i:05d}", i % 7) for i in range(3000)]
-    df = spark.createDataFrame(rows, "k string, v int")
-    a = assign_surrogate_keys(df.repartition(3), "key", ["k"], num_partitions=3)
-    b = assign_surrogate_keys(df.repartition(11), "key", ["k"], num_partitions=11)
-    expected = {f"K{i:05d}": i + 1 for i in range(3000)}
-    assert {r.k: r.key for r in a.collect()} == expected
-    assert {r.k: r.key for r in b.collect()} == expected
+@pytest.mark.parametrize("partitions", [1, 11])
+def test_keys_are_distinct_and_above_the_start(spark, partitions):
+    df = spark.range(3000).repartition(partitions)
+    keys = [r.key for r in assign_surrogate_keys(df, "key", start=100).collect()]
+    assert len(set(keys)) == 3000 and min(keys) > 100
 
 
-def test_large_tables_take_the_distributed_numbering(spark, monkeypatch):
-    import parcelhouse.operators.surrogate as surrogate
-
-    monkeypatch.setattr(surrogate, "SMALL_TABLE_ROWS", 10)
-    df = spark.createDataFrame([(f"K{i:03d}", None if i % 5 == 0 else i) for i in range(500)], "k string, v int")
-    keyed = surrogate.assign_surrogate_keys(df, "key", ["k"], start=100, num_partitions=7)
-    got = sorted((r.k, r.key) for r in keyed.collect())
-    assert got == [(f"K{i:03d}", 101 + i) for i in range(500)]
+def test_keys_start_above_zero_in_an_empty_table(spark):
+    largest = spark.createDataFrame([], "key long").select(F.max("key")).scalar()
+    assert min(r.key for r in assign_surrogate_keys(spark.range(5), "key", start=largest).collect()) > 0
 
 
 def test_type1_upsert(spark):
@@ -111,11 +103,13 @@ def test_type1_upsert(spark):
     batch = spark.createDataFrame(
         [("C1", "ANA", "Corporate", "Female", "Unknown", "Unknown", "Bandung", "Jawa Barat", None, False),
          ("C5", "EVA", "Individual", "Female", "0815", "e@x.test", "Bandung", "Jawa Barat", None, True)], schema)
+    old = spark.createDataFrame(old.collect(), spec.schema)
+    keys = {r.customer_id: r.customer_key for r in old.collect()}
     first = {r.customer_id: r for r in upsert_type1(spec, old, batch).collect()}
-    assert first["C1"].customer_key == 1 and first["C1"].customer_type == "Corporate"
+    assert first["C1"].customer_key == keys["C1"] and first["C1"].customer_type == "Corporate"
     assert first["C1"].phone == "Unknown" and first["C1"].is_active is False
-    assert first["C9"].customer_key == 2 and first["C9"].customer_type == "Individual"
-    assert first["C5"].customer_key == 3
+    assert first["C9"].customer_key == keys["C9"] and first["C9"].customer_type == "Individual"
+    assert first["C5"].customer_key > max(keys.values())
     again = {r.customer_id: tuple(r) for r in upsert_type1(
         spec, spark.createDataFrame(list(first.values()), spec.schema), batch).collect()}
     assert again == {k: tuple(v) for k, v in first.items()}
@@ -128,11 +122,12 @@ def test_incremental_load_and_replay(spark, feeds_dir, base_load, incremented):
     rows = fact.select(*FIXED_COLUMNS, "shipment_key").collect()
     assert len(rows) == 4
     s3 = [r for r in rows if r.shipment_id == "S3"]
-    assert len(s3) == 1 and s3[0].transaction_date_key == 20250203 and s3[0].shipment_key == 4
+    assert len(s3) == 1 and s3[0].transaction_date_key == 20250203 and s3[0].shipment_key > max(r[-1] for r in before.values())
     assert {r.shipment_id: tuple(r) for r in rows if r.shipment_id != "S3"} == before
     customers = {r.customer_id: r for r in wh.dimension("dim_customer").collect()}
-    assert customers["C1"].customer_type == "Corporate" and customers["C1"].customer_key == 1
-    assert customers["C2"].customer_key == 2
+    old_key = base_load.dimension("dim_customer").where("customer_id = 'C1'").first().customer_key
+    assert customers["C1"].customer_type == "Corporate" and customers["C1"].customer_key == old_key
+    assert customers["C2"].customer_key > old_key
     audit = {r.load_type: r for r in wh.load_audit().collect()}
     assert audit["incremental"].fact_rows == 4 and audit["incremental"].duplicate_shipment_rows == 1
 
