@@ -36,9 +36,6 @@ from parcelhouse.session import ensure_checkpoint_dir, workspace
 from parcelhouse.sources.feeds import FeedSet, read_feed
 from parcelhouse.streaming import shipments as streams
 
-# A fixed load time keeps created_at identical across reruns of the shared warehouses.
-SHARED_LOAD_TS = dt.datetime(2026, 7, 1, 0, 0, 0)
-
 
 def _code_fingerprint() -> str:
     """Hash of the library's own source, so a warehouse built by other code is not reused."""
@@ -81,7 +78,7 @@ def loaded_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
     fp = feeds_fingerprint(spark, feeds, FEEDS)
     wh = Warehouse(spark, workspace(spark, f"warehouse-{fp}-{CODE_FINGERPRINT}"))
     if not _completed(wh, "full"):
-        full_load(spark, feeds, wh, load_ts=SHARED_LOAD_TS)
+        full_load(spark, feeds, wh)
     return wh
 
 
@@ -103,7 +100,7 @@ def incremented_warehouse(spark: SparkSession, feeds_dir: str) -> tuple[Warehous
         wh = base.fork(root)
     if not _completed(wh, "incremental"):
         try:
-            incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS)
+            incremental_load(spark, delta, wh)
         except UnmappedReferenceError as err:
             return wh, err
     rejected = wh.gate_rejections()
@@ -577,10 +574,10 @@ def incremental_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = base.fork(workspace(spark, f"restart-{uuid.uuid4().hex}"))
     delta = FeedSet(feeds_dir).delta()
     try:
-        incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS, stop_after="dim_package")
+        incremental_load(spark, delta, wh, stop_after="dim_package")
     except LoadInterrupted:
         pass
-    incremental_load(spark, delta, wh, load_ts=SHARED_LOAD_TS)
+    incremental_load(spark, delta, wh)
     return wh.fact()
 
 
@@ -624,7 +621,8 @@ def stream_shipment_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
     wh = loaded_warehouse(spark, feeds_dir)
     dims = wh.dimensions()
     fact = streams.shipment_ingest(
-        spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "ingest"), dims, SHARED_LOAD_TS
+        spark, _feed_files(feeds_dir, "shipments"), _stream_root(spark, "ingest"), dims,
+        dt.datetime.now().replace(microsecond=0)
     )
     statuses = reports.bounded_broadcast(dims["dim_status"].select("status_key", "status_code"))
     return fact.join(statuses, "status_key", "left").select(

@@ -169,4 +169,5 @@ def test_incremental_restart(spark, feeds_dir, base_load, incremented, stop_afte
     with pytest.raises(LoadInterrupted):
         incremental_load(spark, FeedSet(feeds_dir).delta(), wh, stop_after=stop_after)
     incremental_load(spark, FeedSet(feeds_dir).delta(), wh)
+    assert wh.load_audit().where("load_type = 'incremental'").count() == 1
     assert sorted(map(tuple, wh.fact().select(*FIXED_COLUMNS).collect())) == expected
