@@ -11,9 +11,9 @@ Shingle frequencies come from counters over hash buckets, to which every documen
 only set the order: whatever they say, no similar pair is missed.
 
 Candidates are checked on their full sets. Documents with equal sets are one class from the
-start. Each class is first compared with one other class of its lists, so that a large group
-of near copies becomes one component without comparing all its pairs; pairs that still lie in
-different components are then all compared.
+start. Long lists are dealt at random into small hands, and only the classes of one hand are
+compared, which connects most of a large group of near copies. The next turn deals what lies in
+different components into larger hands, until one hand holds the whole list.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. A text with
 fewer words than a shingle is one shingle; NULL texts and texts without words have no shingles
@@ -40,8 +40,8 @@ BUCKETS, SLICES = 1 << 20, 64
 _SLICE = BUCKETS // SLICES
 #: Up to so many ids are broadcast to select documents.
 _FEW = 500_000
-#: Comparisons of one partner per class before all remaining pairs are compared.
-_ROUNDS = 2
+#: Classes of a list that are compared with each other at first, and how this number grows from turn to turn.
+_HAND, _GROWTH = 32, 16
 
 
 def buckets(shingles: np.ndarray) -> np.ndarray:
@@ -90,40 +90,49 @@ def frequency_classes(counted: DataFrame) -> np.ndarray:
 
 
 def index_keys(shingles: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a document with this shingle set is indexed."""
+    """The keys under which a document with this shingle set is indexed; those of frequent pairs are negative.
+
+    Similar sets share a rare key unless they have no rare shingle in common. Then every rare one
+    counts against their similarity, and fewer frequent pairs are needed to be certain of a shared one.
+    """
     n = len(shingles)
     own = classes[buckets(shingles)]
     order = np.lexsort((shingles, own)) if own.any() else np.arange(n)
     prefix = n - -(-percent * n // 100) + 1
     rare = shingles[order[:prefix]][own[order[:prefix]] == 0]
+    singles = (rare >> np.uint64(1)).view(np.int64)
     if len(rare) == prefix:
-        return rare
-    extended = order[:2 * (100 - percent) * n // 100 + 2]
-    frequent = shingles[extended][own[extended] > 0]
-    return np.concatenate([rare, mixed(frequent[:-1] * np.uint64(3) ^ frequent[1:])])
+        return singles
+    frequent = shingles[order[len(rare):2 * (100 - percent) * n // 100 + 2 - len(rare)]]
+    return np.concatenate([singles, ~(mixed(frequent[:-1] * np.uint64(3) ^ frequent[1:]) >> np.uint64(1)).view(np.int64)])
 
 
 def build_index(docs: DataFrame, classes: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(key, id) for every document; texts that repeat within a partition are indexed once."""
+    """(key, id, common) for every document, `common` counting its frequent shingles.
+
+    Texts that repeat within a partition are indexed once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(classes)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[bytes] = set()
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part, ids, keys = batch.iloc[at:at + 500], [], []
+                part, ids, keys, common = batch.iloc[at:at + 500], [], [], []
                 for key, text in zip(part["id"], text_values(part["text"])):
                     found = shingle_set(text, width)
                     same = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
                     if len(found) and same not in seen:
                         seen.add(same)
                         keys.append(index_keys(found, shared.value, percent))
+                        common.append(np.count_nonzero(shared.value[buckets(found)]))
                         ids.append(key)
                 if keys:
-                    yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64),
-                                        "id": np.repeat(np.array(ids, np.int64), [len(k) for k in keys])})
+                    lengths = [len(k) for k in keys]
+                    yield pd.DataFrame({"key": np.concatenate(keys), "id": np.repeat(np.array(ids, np.int64), lengths),
+                                        "common": np.repeat(np.array(common, np.int64), lengths)})
 
-    return docs.mapInPandas(index, "key long, id long")
+    return docs.mapInPandas(index, "key long, id long, common long")
 
 
 def selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -192,38 +201,56 @@ def passing(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes, i
             .where(passes("s")).select("a", "b"))
 
 
-def link_classes(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that connect all classes which similar pairs in the lists (key, id, n) connect.
+def different_lists(lists: DataFrame) -> DataFrame:
+    """The lists (key, id, n, common) of two or more classes with their length, one for each set of classes.
+
+    Near copies share many keys, whose lists are then the same and would bring up the same pairs again.
+    Lists are told apart by their length and 128 bits of hashes. A rare key goes before a frequent one.
+    """
+    one_of_each = (lists.groupBy("key").agg(F.count("id").alias("length"), F.bit_xor(F.xxhash64("id")).alias("x"),
+                                            F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
+                   .where("length > 1").groupBy("length", "x", "y").agg(F.max("key").alias("key")))
+    return lists.join(one_of_each.select("key", "length"), "key")
+
+
+def pairs_in_hands(lists: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of different components that meet when each list is dealt into hands of about `size` classes.
 
-    Sets of sizes too far apart to be similar are never paired.
+    Each pair has an end outside its hand's largest component, so a hand that is mostly connected
+    costs little. Sets that cannot be similar by their sizes are never paired. Under a frequent key
+    they can share only frequent shingles, since sets that share rare ones also meet under a rare key.
     """
-    sizes_allow = f"100 * least(n, m) >= {percent} * greatest(n, m)"
+    hands = f"cast(pow(2, greatest(0, ceil(log2(length / {size})))) as long)"
+    dealt = lists.withColumn("hand", F.expr(f"pmod(xxhash64(id, {size}), {hands})"))
+    largest = (dealt.groupBy("key", "hand", "component").count().groupBy("key", "hand")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+               .where("parts > 1").drop("parts"))
+    members = dealt.join(largest, ["key", "hand"]).select("key", "hand", "id", "n", "common", "component", "largest").checkpoint()
+    outside = members.where("component <> largest").drop("largest")
+    other = members.toDF("key", "hand", "other_id", "m", "other_common", "other", "largest")
+    shared = "if(key < 0, least(common, other_common), least(n, m))"
+    return (outside.join(other, ["key", "hand"])
+            .where("component <> other and (other = largest or id < other_id)")
+            .where(f"100 * {shared} >= {percent} * (n + m - {shared})")
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+
+
+def link_classes(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all classes which similar pairs in the lists (key, id, n, common, length) connect."""
     links = lists.sparkSession.createDataFrame([], "a long, b long")
-    labels = outlines = None
-    for turn in range(_ROUNDS + 1):
-        now = lists.withColumn("component", F.col("id"))
-        if labels is not None:
-            now = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        open_keys = (now.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                            F.min_by(F.struct("id", "n"), F.xxhash64("id", F.lit(turn))).alias("hub"))
-                     .where("low <> high").select("key", F.col("hub.id").alias("hub"), F.col("hub.n").alias("m")))
-        open_lists = now.join(open_keys, "key").checkpoint()
-        if open_lists.isEmpty():
+    outlines = stored(describe_sets(selected(texts, lists.select("id").distinct()), width,
+                                    {"brief": lambda s: folded(outline(s)), "full": outline}))
+    size, now = _HAND, lists.withColumn("component", F.col("id"))
+    while not now.isEmpty():
+        pairs = pairs_in_hands(now, size, percent).checkpoint()
+        if not pairs.isEmpty():
+            links = links.union(linked(pairs, outlines, texts, width, percent))
+        # Lists that fitted into one hand are done.
+        lists = lists.where(F.col("length") > size)
+        if lists.isEmpty():
             break
-        if outlines is None:
-            outlines = stored(describe_sets(selected(texts, open_lists.select("id").distinct()), width,
-                                            {"brief": lambda s: folded(outline(s)), "full": outline}))
-        if turn < _ROUNDS:
-            # Every class meets the hub that it shares most keys with.
-            pairs = (open_lists.where(f"id <> hub and {sizes_allow}").groupBy("id", "hub").count()
-                     .groupBy("id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-                     .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct().checkpoint())
-        else:
-            other = open_lists.select("key", F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-            pairs = (open_lists.select("key", F.col("id").alias("a"), "n", "component").join(other, "key")
-                     .where(f"a < b and component <> other and {sizes_allow}").select("a", "b").distinct().checkpoint())
-        links = links.union(linked(pairs, outlines, texts, width, percent))
-        labels = components(links).checkpoint()
+        now = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+        size *= _GROWTH
     return links
 
 
@@ -241,8 +268,8 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "
     index = stored(build_index(texts, frequency_classes(described), width, percent))
     shared = index.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
     lists = (index.join(shared.select("key"), "key").join(of_class, "id")
-             .select("key", F.col("class").alias("id"), "n").distinct().checkpoint())
-    links = link_classes(lists, texts, width, percent)
+             .select("key", F.col("class").alias("id"), "n", "common").distinct().checkpoint())
+    links = link_classes(different_lists(lists).checkpoint(), texts, width, percent)
     found = components(links.union(of_class.where("id <> class").select("id", "class")))
     return (of_class.join(found, "id", "left")
             .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
