@@ -144,10 +144,9 @@ def key_without_collisions(docs: DataFrame, key: bytes, text_column: str = "text
     found = docs.select(F.explode(found_hashes(F.col(text_column), key)).alias("f")).select("f.*").distinct()
     # A hash made from two values, or made from one and found as another, is a collision; so is
     # a value that would stay as it is, which counts as made from the empty value.
-    uses = found.select("value", F.posexplode("made").alias("variant", "hash")).withColumn(
-        "value", F.expr("if(value = hash, X'', value)")).unionByName(
-        found.select("value", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))).alias("variant"),
-                     F.col("value").alias("hash")))
+    uses = found.select(F.inline(F.expr("""concat(
+        transform(made, (hash, i) -> struct(i as variant, hash, if(value = hash, X'', value) as value)),
+        transform(made, (hash, i) -> struct(i as variant, value as hash, value)))""")))
     clashes = (uses.groupBy("variant", "hash").agg(F.min("value").alias("least"), F.max("value").alias("most"))
                .where("least <> most").groupBy("variant").count().collect())
     counts = {r["variant"]: r["count"] for r in clashes}
