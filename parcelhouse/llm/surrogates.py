@@ -1,11 +1,12 @@
 """Replacing personal data with keyed surrogates of the same kind and format.
 
-Detected are e-mail addresses, telephone numbers, IPv4 addresses, card and account numbers,
-secret tokens, and names that follow a title. Each is replaced by a
+Detected are e-mail addresses, telephone numbers, IPv4 and IPv6 addresses, card, account and
+social security numbers, secret tokens, and names that follow a title. Each is replaced by a
 surrogate derived from a secret key: digits by digits, letters by letters, keeping length, case
 and separators; an address by an address; a name by a name of the gender its title tells, in its
 own script. Equal values get equal surrogates in every document, so mentions still refer to each
-other.
+other. Where a document names a person with a title, the words of the name are replaced wherever
+they stand in that document.
 
 Before anything is replaced, the distinct values of the whole table are checked. A value whose
 surrogate is also that of another value, or is itself a value found in the texts, gets the next
@@ -33,7 +34,7 @@ from parcelhouse.session import ensure_checkpoint_dir
 #: Titles that tell the gender of the name after them, and titles that do not.
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
-OTHER_TITLES = ()
+OTHER_TITLES = ("Dr", "Prof", "Professor", "Doctor")
 #: Syllables of surrogate names, and the endings of first names by gender, by script.
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "lu", "ma", "ne", "ri", "so", "tu", "va", "ke", "li", "no", "ra", "se"),
@@ -50,9 +51,18 @@ _NAME = r"[^\W\d_a-z]\w+(?:[-'’]\w+)*"
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])",
+    "token": r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{30,}|github_pat_\w{30,}|sk-[\w-]{20,}"
+             r"|xox[a-z]-[\w-]{10,}|AIza[\w-]{35}|eyJ[\w-]{5,}\.[\w-]{5,}\.[\w-]*)(?![0-9A-Za-z])",
+    "iban": r"(?<![0-9A-Za-z])[A-Z]{2}\d\d(?:(?=[A-Z]{0,6}\d)[0-9A-Z]{11,30}"
+            r"| [0-9A-Z]{4} \d{4}(?: (?=[A-Z]*\d)[0-9A-Z]{1,4}){1,6})(?![0-9A-Za-z])",
+    "ipv6": rf"(?<![\w:.])(?=[A-Fa-f:]*\d)(?!(?:[0-9A-Fa-f]*:){{8}}){_HEX}(?:(?::{_HEX}){{7}}"
+            rf"|(?::{_HEX})*::(?:{_HEX}(?::{_HEX})*)?)(?![\w:])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<![\d.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}\W{1,6})?(?:\(\d{2,4}\)\W{1,6})?\d{3}[-. ]\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ -]?\d{2,4}){2,4}(?!\d)",
+    "social": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "phone": r"(?<![\w.])(?:0\d(?:[ .-]?\d\d){4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}"
+             r"|(?:\+\d{1,3}\W{1,6}|1[-. ])?(?:\(\d{2,4}\)\W{0,6}|\d{3}[-. ])?\d{3}[-. ]\d{4})(?!\d)"
+             r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d(?:[ .-]?\d\d){4}|(?:[ -]?\d{2,4}){2,4})(?!\d)",
     "name": rf"(?<!\w)(?:(?:{'|'.join(FEMALE_TITLES + MALE_TITLES + OTHER_TITLES)})\.? )+(?:[^\W\d_a-z]\. ?)*{_NAME}(?: {_NAME})?",
 }
 #: Every value starts a word, or a number right after a letter.
@@ -193,9 +203,16 @@ def rewrite(text: str, surrogate: Callable[[str, str], str]) -> tuple[str, int]:
         return kept + in_places(value[len(kept):], made.rpartition(" ")[2])
 
     out, at, count = [], 0, 0
+    any_word = "|".join(map(re.escape, sorted(words, key=len, reverse=True)))
+    again = re.compile(rf"(?<!\w)(?:{any_word})(?: (?:{any_word}))*(?!\w)") if words else None
     for m in [*matches, None]:
         end = m.start() if m else len(text)
-        out.append(text[at:end])
+        if again:
+            between, more = again.subn(lambda w: named(w[0]), text[at:end])
+            out.append(between)
+            count += more
+        else:
+            out.append(text[at:end])
         if m:
             out.append(replaced(m.lastgroup, m[0]))
             at, count = m.end(), count + 1
