@@ -17,7 +17,10 @@ different components into larger hands, until one hand holds the whole list.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. A text with
 fewer words than a shingle is one shingle; NULL texts and texts without words have no shingles
-and no links. Rows with a NULL id are left out; rows that share an id count as linked.
+and no links.
+
+Every row is compared by itself. Where ids repeat or are NULL, the rows get numbers of their own,
+for which the table is written once to the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.components import components
 from parcelhouse.llm.shingles import mixed, shingle_set
-from parcelhouse.llm.tables import read_table, stored, text_values
+from parcelhouse.llm.tables import fresh_name, read_table, stored, text_values
 from parcelhouse.session import ensure_checkpoint_dir
 
 #: Hash buckets that count shingles, in slices that are summed apart.
@@ -254,12 +257,20 @@ def link_classes(lists: DataFrame, texts: DataFrame, width: int, percent: int) -
     return links
 
 
-def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
-          text_column: str = "text") -> DataFrame:
-    """Per document: id, n_shingles and component_id, the smallest id that links lead to."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+def numbered(docs: DataFrame, id_column: str, row_column: str) -> DataFrame:
+    """The documents with a number for each row: the id if no two rows share one and none is NULL."""
+    ids = docs.select(F.col(id_column).cast("long").alias("id"))
+    if ids.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(row_column, F.col(id_column).cast("long"))
+    return stored(docs.withColumn(row_column, F.monotonically_increasing_id()))
+
+
+def group_rows(rows: DataFrame, width: int, percent: int, linking: list[str]) -> DataFrame:
+    """(id, doc, n, component) for `rows` (id, doc, text), whose `id` is unique.
+
+    Rows that are equal in all columns of `linking`, of `doc` and `same`, are linked as well, unless `doc` is NULL.
+    """
+    texts = rows.select("id", "text")
     described = describe(texts, width).checkpoint()
     members = described.where("id is not null").select("id", "n", "same")
     classes = members.where("n > 0").groupBy("same").agg(F.min("id").alias("class"))
@@ -270,16 +281,42 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "
     lists = (index.join(shared.select("key"), "key").join(of_class, "id")
              .select("key", F.col("class").alias("id"), "n", "common").distinct().checkpoint())
     links = link_classes(different_lists(lists).checkpoint(), texts, width, percent)
-    found = components(links.union(of_class.where("id <> class").select("id", "class")))
-    return (of_class.join(found, "id", "left")
-            .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+
+    named = members.join(rows.select("id", "doc"), "id").checkpoint()
+    repeated = (named.where("doc is not null").groupBy(*linking).agg(F.min("id").alias("first"), F.count("*").alias("rows"))
+                .where("rows > 1"))
+    same_document = named.join(repeated, linking).where("id <> first").select("id", "first")
+    found = components(links.union(of_class.where("id <> class").select("id", "class")).union(same_document))
+    return named.join(found, "id", "left").select("id", "doc", "n", F.coalesce("component", "id").alias("component")).checkpoint()
+
+
+def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "doc_id",
+          text_column: str = "text") -> DataFrame:
+    """Per row: id, n_shingles and component_id, the smallest id that links lead to.
+
+    Rows with a NULL id are left out; rows that share an id count as linked.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    texts = docs.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
+    found = group_rows(numbered(texts, "doc", "id"), width, percent, ["doc"])
+    smallest = found.groupBy("component").agg(F.min("doc").alias("component_id"))
+    return found.join(smallest, "component").select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without the near copies of a document with a smaller id; columns stay as they are."""
-    extra = group(docs, id_column=id_column, text_column=text_column).where(f"component_id <> `{id_column}`")
-    return docs.join(extra.select(id_column), id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of each group of near copies, that with the smallest id; columns stay as they are.
+
+    Different texts that share an id are no copies and stay. Of rows without words, only those that repeat an id go.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    row = fresh_name(docs, "row_number")
+    rows = numbered(docs, id_column, row)
+    found = group_rows(rows.select(F.col(row).alias("id"), F.col(id_column).cast("long").alias("doc"),
+                                   F.col(text_column).alias("text")), 5, 80, ["doc", "same"])
+    kept = found.groupBy("component").agg(F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("first"))
+    extra = found.join(kept.select("first.id"), "id", "left_anti").select(F.col("id").alias(row))
+    return rows.join(extra, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
