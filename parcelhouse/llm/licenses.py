@@ -16,6 +16,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from importlib import resources
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,33 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from parcelhouse.llm.shingles import LETTERS_AND_DIGITS, shingle_hashes, word_hashes
 from parcelhouse.llm.tables import read_table, text_values
 
+_GNU = ("is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation, either version {} of the License, or (at your option) any later version")
+_GNU_LICENSES = (("GPL", "General Public License", ("2", "3")), ("LGPL", "Lesser General Public License", ("2.1", "3")),
+                 ("AGPL", "Affero General Public License", ("3",)))
+_CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+
+
+def gnu_notices() -> Iterator[tuple[str, str]]:
+    """The notice for source files and the usual short forms of each GNU licence."""
+    for short, name, versions in _GNU_LICENSES:
+        for version in versions:
+            label = f"{short}-{version if '.' in version else version + '.0'}"
+            yield label, _GNU.format(name, version)
+            yield label, f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation"
+            yield label, f"GNU {name} version {version}"
+            yield label, f"GNU {name} v{version}"
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """The whole texts of common licences, from the files named after them."""
+    for file in sorted((resources.files("parcelhouse.llm") / "license_texts").iterdir(), key=lambda f: f.name):
+        if file.name.endswith(".txt"):
+            yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
 #: Notices by licence identifier; several wordings of one licence are listed apart.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -40,6 +68,21 @@ TEMPLATES = (
             "that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("all-rights-reserved", "All rights reserved"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    *((name, f"{verb} under {words} {name} License") for name in ("MIT", "ISC", "BSD")
+      for verb in ("Licensed", "Released", "Distributed", "Available") for words in ("the", "the terms of the")
+      if (name, verb, words) != ("MIT", "Released", "the")),
+    *gnu_notices(),
+    *((f"CC-{short}-4.0", f"Creative Commons {name} 4.0 International") for short, name in _CREATIVE_COMMONS),
+    *((f"CC-{short}-3.0", f"Creative Commons {name} 3.0 Unported") for short, name in _CREATIVE_COMMONS),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0") for short in ("BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *full_texts(),
 )
 WORDS_IN_SHINGLE = 5
 #: Share of a template's shingles that a window must hold.
