@@ -194,13 +194,15 @@ def near_words(words: DataFrame) -> DataFrame:
                         ((some, names[home]), pa.string()), ((names[home], some), pa.string()),
                         ((numbers[home], n[visitor]), pa.int64()))], ["word", "near", "near_n"])
 
-    placed = words.select("word", "n").mapInArrow(place, "word string, n long, home string, visited array<string>")
+    placed = stored(words.select("word", "n").mapInArrow(
+        place, "word string, n long, home string, visited array<string>"))
     large = (placed.groupBy(F.col("home").alias("subtree")).count().where(F.col("count") > SUBTREE_WORDS)
              .select("subtree", F.ceil(F.col("count") / SUBTREE_WORDS).cast("int").alias("parts")))
     both = placed.select("word", "n", F.explode(F.expr(
         "concat(array(struct(home as subtree, false as visits)), transform(visited, v -> struct(v as subtree, true as visits)))"
     )).alias("place")).select("word", "n", "place.*")
-    dealt = both.join(large, "subtree", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
+    # There is at most one large subtree for every SUBTREE_WORDS words.
+    dealt = both.join(F.broadcast(large), "subtree", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).select(
         "subtree", F.explode(F.expr("if(visits, sequence(0, parts - 1), array(int(pmod(xxhash64(word), parts))))"))
         .alias("part"), "visits", F.length("word").alias("length"), "word", "n")
     tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
