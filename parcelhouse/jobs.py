@@ -14,15 +14,17 @@ import datetime as dt
 import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import audits, cleanse
-from parcelhouse.plans import analytics, approx, entities, forecast, models, reports
+from parcelhouse.plans import analytics, approx, entities, forecast, models, reports, warehouse
 from parcelhouse.plans.warehouse import (
     AUDIT_TABLE,
+    DATE_FEEDS,
     DATE_TABLE,
     FACT_TABLE,
     LoadInterrupted,
@@ -112,21 +114,17 @@ def incremented_warehouse(spark: SparkSession, feeds_dir: str) -> tuple[Warehous
 # -- layers ------------------------------------------------------------------
 def stage_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Stages the eight base feeds in a fresh warehouse and counts the staged rows."""
-    from parcelhouse.plans.warehouse import stage_feeds as stage
-
     wh = _fresh_warehouse(spark, "staging")
-    staged = stage(spark, FeedSet(feeds_dir), wh)
+    staged = warehouse.stage_feeds(spark, FeedSet(feeds_dir), wh)
     return audits.table_row_counts(staged)
 
 
 def clean_feeds(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Stages and cleans the eight base feeds; counts the rows of each clean table."""
-    from parcelhouse.plans.warehouse import clean_feeds as clean
-    from parcelhouse.plans.warehouse import stage_feeds as stage
-
+    """Stages and cleans the eight base feeds, profiles the clean shipments and counts the rows of each clean table."""
     wh = _fresh_warehouse(spark, "clean")
-    stage(spark, FeedSet(feeds_dir), wh)
-    cleaned = clean(wh)
+    warehouse.stage_feeds(spark, FeedSet(feeds_dir), wh)
+    cleaned = warehouse.clean_feeds(wh)
+    wh.store.replace("clean_shipments_profile", audits.audit_clean_shipments(cleaned["shipments"]))
     return audits.table_row_counts(cleaned)
 
 
@@ -192,12 +190,28 @@ def full_load_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return full_load(spark, feeds, wh)
 
 
+def _cleaned(spark: SparkSession, feeds: FeedSet, wh: Warehouse, tables: Sequence[str]) -> None:
+    """Stages and cleans the feeds that some dimensions are made of, and no others."""
+    names = {feed for t in tables for feed in (DATE_FEEDS if t == DATE_TABLE else [DIMENSIONS[t].feed])}
+    warehouse.stage_feeds(spark, feeds, wh, names=sorted(names))
+    warehouse.clean_feeds(wh, names=sorted(names))
+
+
+def _dimensions(spark: SparkSession, feeds_dir: str, tables: Sequence[str]) -> Warehouse:
+    """A fresh warehouse that holds just these dimensions."""
+    ensure_checkpoint_dir(spark)
+    wh = _fresh_warehouse(spark, "dimensions")
+    _cleaned(spark, FeedSet(feeds_dir), wh, tables)
+    warehouse.load_dimensions(wh, tables=tables)
+    return wh
+
+
 def _dim_job(table: str):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        return loaded_warehouse(spark, feeds_dir).dimension(table)
+        return _dimensions(spark, feeds_dir, [table]).dimension(table)
 
     job.__name__ = table
-    job.__doc__ = f"The {table} table as replaced by a full load of the base feeds."
+    job.__doc__ = f"Builds and stores the {table} table from the base feeds that it needs."
     return job
 
 
@@ -224,8 +238,7 @@ def resolve_shipment_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _fact_report(fn):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        wh = loaded_warehouse(spark, feeds_dir)
-        return fn(wh)
+        return fn(loaded_warehouse(spark, feeds_dir).view())
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -293,6 +306,7 @@ def cube_aggregate(wh: Warehouse) -> DataFrame:
         wh.fact(), wh.dimension(DATE_TABLE), wh.dimension("dim_service"), wh.dimension("dim_branch")
     )
     wh.store.replace("cube_aggregate", cube.coalesce(1))
+    wh.store.publish()
     return wh.store.read("cube_aggregate", cube.schema)
 
 
@@ -344,6 +358,7 @@ def cube_dashboard_queries(wh: Warehouse) -> DataFrame:
             wh.fact(), wh.dimension(DATE_TABLE), wh.dimension("dim_service"), wh.dimension("dim_branch")
         )
         wh.store.replace("cube_aggregate", cube.coalesce(1))
+        wh.store.publish()
     cube = wh.store.read("cube_aggregate", reports.CUBE_SCHEMA)
     slices = {"total": 7, "by_year": 3, "by_service": 5, "by_region": 6, "year_by_service": 1, "year_by_region": 2}
     level_to_slice = F.create_map(*[x for name, lvl in slices.items() for x in (F.lit(lvl), F.lit(name))])
@@ -493,8 +508,7 @@ def orphan_references(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Business keys of the clean masters that carry conflicting versions."""
-    wh = loaded_warehouse(spark, feeds_dir)
-    return audits.key_conflicts({f: wh.clean(f) for f in FEEDS})
+    return audits.key_conflicts({f: _clean(spark, feeds_dir, f) for f, _ in audits.MASTER_KEYS})
 
 
 def feed_quality_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -518,11 +532,13 @@ def incremental_load_job(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _scd_job(table: str):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        wh, _ = incremented_warehouse(spark, feeds_dir)
+        wh = _dimensions(spark, feeds_dir, [table])
+        _cleaned(spark, FeedSet(feeds_dir).delta(), wh, [table])
+        warehouse.upsert_dimensions(wh, tables=[table])
         return wh.dimension(table)
 
     job.__name__ = f"upsert_{table}"
-    job.__doc__ = f"The {table} table after the delta batch's Type 1 upsert."
+    job.__doc__ = f"Builds the {table} table from the base feeds, then applies the delta batch to it."
     return job
 
 
@@ -581,6 +597,62 @@ def incremental_restart(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return wh.fact()
 
 
+def full_load_switchover(spark: SparkSession, feeds_dir: str, stop_after: str = "dim_customer") -> DataFrame:
+    """What readers see of a reload that stops part-way, and after it ran again: the old star, then the new one."""
+    feeds = FeedSet(feeds_dir)
+    wh = _fresh_warehouse(spark, "switchover")
+    full_load(spark, feeds, wh)
+    try:
+        full_load(spark, feeds.delta(), wh, stop_after=stop_after)
+    except LoadInterrupted:
+        pass
+    stopped = wh.view()
+    full_load(spark, feeds.delta(), wh)
+    states = {"stopped": stopped, "finished": wh.view()}
+    frames = [reports.star_ids(w.fact(), w.dimensions(), w.dimension(DATE_TABLE)).select(F.lit(state).alias("state"), "*")
+              for state, w in states.items()]
+    return frames[0].unionByName(frames[1])
+
+
+def full_load_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """A full load whose fact holds one row per shipment, however often the feeds repeat it or its package."""
+    return full_load(spark, FeedSet(feeds_dir), _fresh_warehouse(spark, "unique"), unique=True)
+
+
+def incremental_audit(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Counts, repeats, revenue and missing keys of the star after the delta batch, even if that was refused."""
+    wh, _ = incremented_warehouse(spark, feeds_dir)
+    wh = wh.view()
+    return audits.warehouse_audit(wh.fact(), wh.dimensions(), wh.dimension(DATE_TABLE))
+
+
+def purge_old_data(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Loads the base feeds twice and the delta batch, then deletes the files that no current table uses."""
+    feeds = FeedSet(feeds_dir)
+    wh = _fresh_warehouse(spark, "purge")
+    full_load(spark, feeds, wh)
+    full_load(spark, feeds, wh)
+    try:
+        incremental_load(spark, feeds.delta(), wh)
+    except UnmappedReferenceError:
+        pass  # a refused batch leaves files behind as well
+    purged = wh.store.purge()
+    tables = {DATE_TABLE: wh.dimension(DATE_TABLE), **wh.dimensions(), FACT_TABLE: wh.fact()}
+    files = F.create_map(*[x for t in tables for x in (F.lit(t), F.array(*map(F.lit, purged[t])))])
+    return audits.table_row_counts(tables).select(
+        "table_name", "total_rows", *[files[F.col("table_name")][i].cast("long").alias(name) for i, name in
+                                      enumerate(("unused_files", "deleted_files"))])
+
+
+def overwritten_attributes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The change log of the delta batch: every customer, package and payment attribute that it overwrites."""
+    tables = ["dim_customer", "dim_package", "dim_payment"]
+    wh = _dimensions(spark, feeds_dir, tables)
+    _cleaned(spark, FeedSet(feeds_dir).delta(), wh, tables)
+    warehouse.upsert_dimensions(wh, tables=tables, log_changes=True)
+    return wh.change_log()
+
+
 # -- streaming -----------------------------------------------------------------
 
 

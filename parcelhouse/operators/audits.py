@@ -64,15 +64,15 @@ def _per_id(fact: DataFrame) -> DataFrame:
 
 def audit_duplicates(fact: DataFrame) -> DataFrame:
     """Rows, exact distinct shipment ids, surplus rows and revenue of the fact."""
-    per_id = _per_id(fact)
-    return per_id.agg(
+    return _per_id(fact).agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("fact_rows"),
         F.count("shipment_id").cast("long").alias("distinct_shipments"),
+        F.sum("revenue").cast("decimal(28,2)").alias("total_revenue"),
     ).select(
         "fact_rows",
         "distinct_shipments",
         (F.col("fact_rows") - F.col("distinct_shipments")).alias("duplicate_shipment_rows"),
-        per_id.select(F.sum("revenue").cast("decimal(28,2)")).scalar().alias("total_revenue"),
+        "total_revenue",
     )
 
 
@@ -139,17 +139,46 @@ def audit_constraints(fact: DataFrame, dims: dict[str, DataFrame], dim_date: Dat
             continue
         checks.append(df.agg(F.count(F.when(F.col(bk).isNull(), 1)).cast("long").alias("violations"))
                       .select(F.lit(f"nn_{table}").alias("constraint_name"), "violations"))
-    fk_targets = [(k, "dim_date", "date_key") for k, _ in DATE_ROLE_KEYS] + [
+    # One pass counts the fact's rows by key; only these counts meet the dimensions.
+    targets = [(k, "dim_date", "date_key") for k, _ in DATE_ROLE_KEYS] + [
         (k, t, DIMENSIONS[t].surrogate_key) for k, t, _ in ROLE_KEYS
     ]
-    for col, table, target in fk_targets:
-        ref = keyed[table][0].select(F.col(target).alias("__ref"))
-        orphans = fact.where(F.col(col).isNotNull()).select(col).join(ref, F.col(col) == F.col("__ref"), "left_anti")
-        checks.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-                      .select(F.lit(f"fk_{col}").alias("constraint_name"), "violations"))
+    used = fact.select(F.explode(F.array(*[
+        F.struct(F.lit(f"fk_{column}").alias("constraint_name"), F.col(column).cast("long").alias("key"))
+        for column, _, _ in targets])).alias("used")).select("used.*").groupBy("constraint_name", "key").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = reduce(DataFrame.unionByName, [
+        keyed[table][0].select(F.lit(f"fk_{column}").alias("constraint_name"), F.col(target).cast("long").alias("key"),
+                               F.lit(True).alias("known")).distinct() for column, table, target in targets])
+    broken = used.join(known, ["constraint_name", "key"], "left").groupBy("constraint_name").agg(
+        F.coalesce(F.sum(F.when(F.col("key").isNotNull() & F.col("known").isNull(), F.col("n"))), F.lit(0)).alias("violations"))
+    names = fact.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f"fk_{column}") for column, _, _ in targets]))
+                                              .alias("constraint_name"))
+    checks.append(names.join(broken, "constraint_name", "left").select(
+        "constraint_name", F.coalesce("violations", F.lit(0)).cast("long").alias("violations")))
     return reduce(DataFrame.unionByName, checks)
 
 
+def warehouse_audit(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
+    """Row counts of the nine star tables, repeated shipments, revenue and missing keys, one row per metric."""
+    metrics = {f"rows_{table}": df for table, df in {"dim_date": dim_date, **dims}.items()}
+    counts = [df.agg(F.count(F.lit(1)).cast("decimal(28,2)").alias("value")).select(F.lit(name).alias("metric"), "value")
+              for name, df in metrics.items()]
+    per_id = fact.groupBy("shipment_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue"),
+        *[flag_sum(F.col(k).isNull()).alias(k) for k in FACT_KEY_COLUMNS])
+    totals = per_id.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_fact_shipment"),
+        F.count("shipment_id").alias("distinct_shipments"),
+        (F.coalesce(F.sum("rows"), F.lit(0)) - F.count("shipment_id")).alias("duplicate_shipment_rows"),
+        F.sum("revenue").alias("total_revenue"),
+        *[F.sum(k).alias(f"null_{k}") for k in FACT_KEY_COLUMNS])
+    values = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(c).cast("decimal(28,2)").alias("value")) for c in totals.columns
+    ])).alias("m")).select("m.*")
+    return reduce(DataFrame.unionByName, [*counts, values])
+
+
 # Shipment references checked against the clean masters: (reference, id column, feed, key).
 REFERENCES = [
     ("customer", "customer_id", "customers", "customer_id"),

@@ -54,25 +54,31 @@ def build_dimension(spec: DimSpec, clean: DataFrame) -> DataFrame:
     return keyed.select(*spec.columns)
 
 
+def overwrite_attributes(spec: DimSpec, dim: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``dim``, with every attribute taken from ``batch`` (unique keys) where it has the key.
+
+    The side is chosen by a presence marker, not by per-column ``coalesce``, so a NULL batch value
+    does overwrite.
+    """
+    key = spec.business_key
+    updates = batch.select(
+        key, *[F.col(c).alias(f"__new_{c}") for c in spec.attributes], F.lit(True).alias("__in_batch"))
+    in_batch = F.col("__in_batch").isNotNull()
+    return dim.select(*spec.columns).join(updates, key, "left").select(
+        spec.surrogate_key, key,
+        *[F.when(in_batch, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes])
+
+
 def upsert_type1(spec: DimSpec, dim: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """Type 1 upsert: matched keys keep their surrogate key and take every batch attribute.
 
     Keys only in ``dim`` stay unchanged; keys only in the batch get new surrogate keys
-    above the current maximum. The side is chosen by a presence
-    marker, not by per-column ``coalesce``, so a NULL batch value does overwrite. The old
-    table is shuffled once with all its columns (left join to the batch) and once more as
-    keys only (to find the batch's new keys).
+    above the current maximum. The old table is shuffled once with all its columns (left join to
+    the batch) and once more as keys only (to find the batch's new keys).
     """
-    bk, sk = spec.business_key, spec.surrogate_key
-    batch = one_row_per_key(batch_clean, bk)
-    updates = batch.select(
-        bk, *[F.col(c).alias(f"__new_{c}") for c in spec.attributes], F.lit(True).alias("__in_batch")
-    )
-    in_batch = F.col("__in_batch").isNotNull()
-    existing = dim.select(*spec.columns).join(updates, bk, "left").select(
-        sk, bk, *[F.when(in_batch, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes]
-    )
-    added = batch.join(dim.select(bk), bk, "left_anti").select(bk, *spec.attributes)
-    start = dim.select(F.max(F.col(sk))).scalar()
-    keyed = assign_surrogate_keys(added, sk, start=start)
-    return existing.unionByName(keyed.select(*spec.columns))
+    key = spec.business_key
+    batch = one_row_per_key(batch_clean, key)
+    added = batch.join(dim.select(key), key, "left_anti").select(key, *spec.attributes)
+    start = dim.select(F.max(F.col(spec.surrogate_key))).scalar()
+    keyed = assign_surrogate_keys(added, spec.surrogate_key, start=start)
+    return overwrite_attributes(spec, dim, batch).unionByName(keyed.select(*spec.columns))

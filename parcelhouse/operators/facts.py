@@ -38,7 +38,7 @@ def small_dimension_flags(dims: dict[str, DataFrame]) -> dict[str, bool]:
 HOT_SHARE = 0.01
 
 
-def hot_ids(df: DataFrame, cols: list[str], share: float = HOT_SHARE) -> dict[str, list[str]]:
+def hot_ids(df: DataFrame, cols: list[str], share: float = HOT_SHARE) -> dict[str, list]:
     """Ids that may hold ``share`` or more of the rows, per column, from one pass.
 
     The frequent-items summary never misses such an id; it may add a few that are
@@ -51,27 +51,26 @@ def hot_ids(df: DataFrame, cols: list[str], share: float = HOT_SHARE) -> dict[st
     return {c: sorted(v for v in (row[f"{c}_freqItems"] or []) if v is not None) for c in cols}
 
 
-def _salted(left: DataFrame, lookup: DataFrame, id_col: str, hot: list[str], salt_col: str,
-            buckets: int) -> tuple[DataFrame, DataFrame, Column]:
-    """Join inputs that spread each hot id over ``buckets`` partitions.
+def spread_join(left: DataFrame, lookup: DataFrame, column: str, hot: list) -> DataFrame:
+    """Left join on ``column`` to the column ``__bk`` of ``lookup``, with no frequent value in one task.
 
-    Rows of a hot id get a salt from their own content (stable across retries); the
-    lookup row of a hot id is repeated once per salt. Other ids keep salt 0.
+    Rows with a hot value, or with none, get a salt from their own content (stable across
+    retries); the lookup row of a hot value is repeated once per salt. Other values keep salt 0.
+    The salt column stays, so that further joins on ``column`` can share the shuffle.
     """
-    if not hot:
-        return left, lookup, left[id_col] == lookup["__bk"]
-    if salt_col not in left.columns:
-        identity = F.xxhash64(*[F.col(c) for c in left.columns])
-        left = left.withColumn(
-            salt_col,
-            F.when(F.col(id_col).isin(hot), F.pmod(identity, F.lit(buckets))).otherwise(F.lit(0)).cast("long"),
-        )
-    spread = F.when(
-        F.col("__bk").isin(hot), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-    ).otherwise(F.array(F.lit(0).cast("long")))
-    lookup = lookup.withColumn("__lookup_salt", F.explode(spread))
-    cond = (left[id_col] == lookup["__bk"]) & (left[salt_col] == lookup["__lookup_salt"])
-    return left, lookup, cond
+    salt = f"__salt_{column}"
+    buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if salt not in left.columns:
+        identity = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
+        frequent = F.col(column).isNull() | F.col(column).isin(hot) if hot else F.col(column).isNull()
+        left = left.withColumn(salt, F.when(frequent, identity).otherwise(0).cast("int"))
+    if hot:
+        copies = F.when(F.col("__bk").isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+        lookup = lookup.withColumn("__lookup_salt", F.explode(copies))
+    else:
+        lookup = lookup.withColumn("__lookup_salt", F.lit(0))
+    same = (left[column] == lookup["__bk"]) & (left[salt] == lookup["__lookup_salt"])
+    return left.join(lookup, same, "left").drop("__bk", "__lookup_salt")
 
 
 def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, bool],
@@ -87,7 +86,6 @@ def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, b
     weight) in the same join.
     """
     out = df
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = [(k, t, c) for k, t, c in ROLE_KEYS if not bounded.get(t, False)]
     if hot is None:
         hot = hot_ids(df, sorted({c for _, _, c in large}))
@@ -103,8 +101,7 @@ def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, b
         if bounded.get(table, False):
             out = out.join(F.broadcast(lookup), out[id_col] == lookup["__bk"], "left").drop("__bk")
             continue
-        out, lookup, cond = _salted(out, lookup, id_col, hot.get(id_col, []), f"__salt_{id_col}", buckets)
-        out = out.join(lookup, cond, "left").drop("__bk", "__lookup_salt")
+        out = spread_join(out, lookup, id_col, hot.get(id_col, []))
     return out.drop(*[c for c in out.columns if c.startswith("__salt_")])
 
 
@@ -130,10 +127,7 @@ def fact_rows(
     hot = hot_ids(dated, large)
     if package_weights is not None:
         weights = package_weights.select(F.col("package_id").alias("__bk"), F.col("weight").alias("package_weight"))
-        buckets = int(dated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        dated, weights, cond = _salted(dated, weights, "package_id", hot.get("package_id", []),
-                                       "__salt_package_id", buckets)
-        dated = dated.join(weights, cond, "left").drop("__bk", "__lookup_salt")
+        dated = spread_join(dated, weights, "package_id", hot.get("package_id", []))
         resolved = resolve_keys(dated, dims, bounded, hot=hot)
     else:
         resolved = resolve_keys(dated, dims, bounded, {"package_weight": "weight"}, hot=hot)

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelhouse.operators.facts import BROADCAST_MAX_ROWS, has_at_most
+from parcelhouse.operators.facts import BROADCAST_MAX_ROWS, SMALL_DIMENSIONS, has_at_most, hot_ids, spread_join
+from parcelhouse.schemas import DIMENSIONS, ROLE_KEYS
 
 MONEY = ["shipping_fee", "insurance_fee", "discount_amount", "total_amount"]
 
@@ -107,9 +108,13 @@ def star_detail(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame
         ("dim_payment", "payment_key", "payment_method", "payment_key", "payment_method", False),
         ("dim_status", "status_key", "status_name", "status_key", "status_name", True),
     ]
+    hot = hot_ids(fact, [fact_key for *_, fact_key, _, small in joins if not small])
     for table, key, attr, fact_key, alias, small in joins:
         lookup = label(table, key, attr, fact_key, alias)
-        out = out.join(bounded_broadcast(lookup) if small else lookup, fact_key, "left")
+        if small:
+            out = out.join(bounded_broadcast(lookup), fact_key, "left")
+        else:
+            out = spread_join(out, lookup.withColumnRenamed(fact_key, "__bk"), fact_key, hot[fact_key])
     return out.select(
         "shipment_id", "awb_number", "transaction_date", "customer_name", "origin_branch",
         "destination_branch", "service_name", "courier_name", "package_type", "payment_method",
@@ -117,6 +122,24 @@ def star_detail(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame
     )
 
 
+def star_ids(fact: DataFrame, dims: dict[str, DataFrame], dim_date: DataFrame) -> DataFrame:
+    """Each fact row with the business ids and codes that its keys name, NULL where they name none."""
+    dates = bounded_broadcast(dim_date.select(F.col("date_key").alias("transaction_date_key"),
+                                              F.col("full_date").alias("transaction_date")))
+    out = fact.select("shipment_id", "transaction_date_key", *[key for key, _, _ in ROLE_KEYS], "total_amount")
+    out = out.join(dates, "transaction_date_key", "left")
+    large = [key for key, table, _ in ROLE_KEYS if table not in SMALL_DIMENSIONS]
+    hot = hot_ids(fact, large)
+    for key, table, name in ROLE_KEYS:
+        lookup = dims[table].select(F.col(DIMENSIONS[table].surrogate_key).alias("__bk"),
+                                    F.col(DIMENSIONS[table].business_key).alias(name))
+        if key in large:
+            out = spread_join(out, lookup, key, hot[key])
+        else:
+            out = out.join(bounded_broadcast(lookup), out[key] == F.col("__bk"), "left").drop("__bk")
+    return out.select("shipment_id", "transaction_date", *[name for _, _, name in ROLE_KEYS], "total_amount")
+
+
 def _with_calendar(fact: DataFrame, dim_date: DataFrame, parts: list[str]) -> DataFrame:
     cal = bounded_broadcast(dim_date.select(F.col("date_key").alias("transaction_date_key"), *parts))
     return fact.join(cal, "transaction_date_key", "left")
