@@ -20,8 +20,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.operators import audits, cleanse
-from parcelhouse.plans import analytics, approx, entities, forecast, models, reports, warehouse
+from parcelhouse.operators import audits, cleanse, tracking
+from parcelhouse.plans import analytics, approx, entities, followup, forecast, models, reports, warehouse
 from parcelhouse.plans.warehouse import (
     AUDIT_TABLE,
     DATE_FEEDS,
@@ -37,6 +37,7 @@ from parcelhouse.schemas import DIMENSIONS, FEEDS
 from parcelhouse.session import ensure_checkpoint_dir, workspace
 from parcelhouse.sources.feeds import FeedSet, read_feed
 from parcelhouse.streaming import shipments as streams
+from parcelhouse.streaming import tracking as tracking_streams
 
 
 def _code_fingerprint() -> str:
@@ -653,6 +654,69 @@ def overwritten_attributes(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return wh.change_log()
 
 
+# -- follow-up ---------------------------------------------------------------------
+def _delta_shipments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return _clean(spark, feeds_dir, "shipments", FeedSet(feeds_dir).delta())
+
+
+def courier_late_streaks(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Couriers with three or more late deliveries in a row."""
+    return followup.courier_late_streaks(clean_shipments(spark, feeds_dir), clean_couriers(spark, feeds_dir))
+
+
+def ignored_status_updates(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Loaded shipments that the delta batch re-sends with a new status, which the fact never takes over."""
+    return followup.ignored_status_updates(clean_shipments(spark, feeds_dir), _delta_shipments(spark, feeds_dir))
+
+
+def declared_total_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Shipments whose sender declared another total than the fees add up to."""
+    return followup.declared_total_mismatch(read_feed(spark, FeedSet(feeds_dir), "shipments"))
+
+
+# -- handheld scans ------------------------------------------------------------------
+def _events(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return tracking.clean_events(read_feed(spark, FeedSet(feeds_dir), "tracking_events"))
+
+
+def tracking_load(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores the clean scans, the rejected ones with their reason, and when each shipment reached each status."""
+    raw, store = read_feed(spark, FeedSet(feeds_dir), "tracking_events"), _fresh_warehouse(spark, "tracking").store
+    new = store.view()
+    new.replace("clean_events", tracking.clean_events(raw))
+    new.replace("rejected_events", tracking.rejected_events(raw))
+    milestones = tracking.milestones(new.read("clean_events", tracking.EVENT_SCHEMA))
+    new.replace("milestones", milestones)
+    new.publish()
+    return store.read("milestones", milestones.schema)
+
+
+def status_transit_times(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How long parcels take from one status to the next, per branch where the wait began."""
+    return tracking.transit_times(_events(spark, feeds_dir))
+
+
+def branch_inventory(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Arrivals, departures and parcels on hand per branch and day."""
+    return tracking.branch_inventory(_events(spark, feeds_dir))
+
+
+def stalled_shipments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Parcels under way that nobody has scanned for a week."""
+    return tracking.stalled_shipments(_events(spark, feeds_dir))
+
+
+def scan_status_reconciliation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Shipments whose booked status disagrees with their last scan, or that only one feed knows."""
+    return tracking.status_findings(clean_shipments(spark, feeds_dir), _events(spark, feeds_dir))
+
+
+def stream_repeat_failures(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Streams the scans and alerts once for every parcel whose delivery failed a second time."""
+    return tracking_streams.repeat_failures(spark, _feed_files(feeds_dir, "tracking_events"),
+                                            _stream_root(spark, "failures"))
+
+
 # -- streaming -----------------------------------------------------------------
 
 

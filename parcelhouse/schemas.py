@@ -43,6 +43,8 @@ RAW_COLUMNS = {
 }
 
 FEEDS = list(RAW_COLUMNS)
+# Scans arrive by themselves; no load reads them.
+RAW_COLUMNS["tracking_events"] = ["shipment_id", "status_code", "event_time", "branch_id"]
 # Feeds that a later batch replaces with a ``<feed>_delta`` table.
 DELTA_FEEDS = ["shipments", "customers", "packages", "payments"]
 

@@ -14,7 +14,7 @@ from parcelhouse.operators import audits
 from parcelhouse.operators.merge import merge_by_key
 from parcelhouse.plans import reports, warehouse
 from parcelhouse.plans.warehouse import CHANGE_LOG, LoadInterrupted, Warehouse, full_load, incremental_load
-from parcelhouse.schemas import DIM_DATE_SCHEMA, DIMENSIONS, FACT_SCHEMA, RAW_COLUMNS
+from parcelhouse.schemas import DIM_DATE_SCHEMA, DIMENSIONS, FACT_SCHEMA, FEEDS, RAW_COLUMNS
 from parcelhouse.sources.feeds import FeedSet
 from parcelhouse.sources.store import TableStore
 
@@ -82,8 +82,8 @@ def test_a_wrong_header_leaves_all_staging_tables_alone(spark):
             csv.writer(f).writerows([header, *tables[name]])
 
     tables = {**masters(BASE), "shipments": BASE}
-    for name, header in RAW_COLUMNS.items():
-        write(name, header)
+    for name in FEEDS:
+        write(name, RAW_COLUMNS[name])
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     warehouse.stage_feeds(spark, FeedSet(folder, "csv"), wh)
     before = wh.store.tables()
