@@ -20,6 +20,7 @@ import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -38,6 +39,8 @@ POOL = 4096
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Tokens that the vocabulary's tokenizer recognises in texts beside its merges.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: The id that ends each document.
 END = 0
 
@@ -50,8 +53,8 @@ def encoder(ranks: bytes) -> Callable[[str], list[int]]:
     key = hash(ranks)
     if key not in _encoders:
         merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=merges,
-                                           special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=ADDED_TOKENS)
+        _encoders[key] = partial(encoding.encode, allowed_special="all")
     return _encoders[key]
 
 

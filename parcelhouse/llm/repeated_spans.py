@@ -12,7 +12,7 @@ and equal strings hold equal anchors. Neighbouring strings with one anchor form
 - An anchor with very many different stretches is split by longer parts of the text around it,
   in the end by the whole string, so that no group grows beyond what a task can hold.
 
-Texts count as UTF-8 bytes, NULL as empty. Rows must have ids, each of its own.
+Texts count as UTF-8 bytes, NULL as empty. Rows are judged one by one, also where ids repeat or are NULL.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.burrows_wheeler import repeated_starts
+from parcelhouse.llm.ngram_join import numbered
 from parcelhouse.llm.shingles import mixed, powers
 from parcelhouse.llm.tables import read_table, stored, text_values
 from parcelhouse.session import ensure_checkpoint_dir
@@ -164,6 +165,7 @@ def split(rows: DataFrame, length: int, step: int) -> DataFrame:
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
     """(id, start, starts): where strings start that also start elsewhere; ranges may touch or overlap."""
+    texts = texts.select("id", "text")
     found = stored(anchored(texts, length))
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     shared = found.join(twice, "anchor").checkpoint()
@@ -192,7 +194,8 @@ def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
 def remove(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: id, `kept` (the remaining bytes), n_bytes, n_removed and n_spans (removed runs)."""
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    texts = numbered(docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")), "doc", "id")
+    texts = texts.select("id", "text", F.col("doc").cast("string").alias("doc"))
     ranges = (repeated_ranges(texts, length).groupBy("id")
               .agg(F.sort_array(F.collect_set(F.struct("start", "starts"))).alias("ranges")).checkpoint())
     clean = selected(texts, ranges.select("id"), "left_anti").withColumn(
@@ -203,7 +206,7 @@ def remove(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", tex
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, out = batch.iloc[at:at + 500], []
-                for key, text, ranges in zip(part["id"], text_values(part["text"]), part["ranges"]):
+                for key, text, ranges in zip(part["doc"], text_values(part["text"]), part["ranges"]):
                     data = text.encode("utf-8", "surrogatepass")
                     kept, end, spans = [], 0, 0
                     for r in ranges:
@@ -213,11 +216,11 @@ def remove(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", tex
                         end = max(end, r["start"] + r["starts"] + length - 1)
                     left = b"".join(kept) + data[end:]
                     out.append((key, left, len(data), len(data) - len(left), spans))
-                yield pd.DataFrame(out, columns=["id", "kept", "n_bytes", "n_removed", "n_spans"])
+                yield pd.DataFrame(out, columns=["doc", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    done = clean.union(touched.select("id", "text", "ranges")).mapInPandas(
-        drop, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
-    return done.withColumnRenamed("id", id_column)
+    done = clean.union(touched.select("id", "text", "doc", "ranges")).mapInPandas(
+        drop, "doc string, kept binary, n_bytes long, n_removed long, n_spans long")
+    return done.select(F.col("doc").cast("long").alias(id_column), "kept", "n_bytes", "n_removed", "n_spans")
 
 
 def remove_from_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import secrets
 from collections.abc import Callable
 from ipaddress import IPv6Address
 
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.tables import fresh_name, read_table
 from parcelhouse.session import ensure_checkpoint_dir
 
+#: Session setting that holds the secret key.
+KEY_SETTING = "spark.parcelhouse.surrogateKey"
 #: Titles that tell the gender of the name after them, and titles that do not.
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
@@ -305,7 +308,17 @@ def pseudonymise(docs: DataFrame, key: bytes, text_column: str = "text", count_c
     return rows.withColumn(made, replaced(F.col(text_column), F.col(entries))).select(*columns)
 
 
+def secret_key(spark: SparkSession) -> bytes:
+    """The key that the session's setting `KEY_SETTING` holds, or else a random one for this call alone.
+
+    Who knows the key can find out what a surrogate stands for. Set one to get the same surrogates in
+    every run.
+    """
+    configured = spark.conf.get(KEY_SETTING, None)
+    return configured.encode() if configured else secrets.token_bytes(32)
+
+
 def pseudonymise_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal data replaced, and how much was replaced."""
+    """Every document with its personal data replaced, and how much was replaced, under `secret_key`."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key=b"training corpus", count_column="n_replaced")
+    return pseudonymise(docs, key=secret_key(spark), count_column="n_replaced")

@@ -15,7 +15,7 @@ ids can appear in a result, so the others are set aside first.
 
 Scores are integer: a component x counts as floor(scale * x). Vectors that are NULL, or hold a
 NULL or non-finite component, take no part. Vectors of another length than the query's have no
-score with it. Ids must be unique and not NULL.
+score with it. Rows without an id take no part, and repeated rows count once.
 """
 
 from __future__ import annotations
@@ -116,11 +116,13 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     """(query_id, rank, id, score) of the k best other vectors for each row that `is_query` marks."""
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    queries = integer_vectors(vectors.where(is_query), id_column, vector_column, scale).withColumn(
+    queries = integer_vectors(vectors.where(is_query), id_column, vector_column, scale).dropDuplicates(["id"]).withColumn(
         "size", F.size("v")).checkpoint()
     twins = Window.partitionBy("v").orderBy("id")
+    # A repeated row shares its twin's number, of which one row stays.
     everything = (integer_vectors(vectors, id_column, vector_column, scale)
-                  .withColumn("twin", F.row_number().over(twins)).where(F.col("twin") <= k + 1)
+                  .withColumn("twin", F.dense_rank().over(twins)).withColumn("before", F.lag("id").over(twins))
+                  .where(F.col("twin") <= k + 1).where("before is null or before <> id")
                   .select("id", "v").checkpoint())
     results = []
     for size, n in sorted((r["size"], r["count"]) for r in queries.groupBy("size").count().collect()):
