@@ -6,8 +6,11 @@ checkpoint folder:
 1. Quality rules drop documents that the current policy rejects.
 2. Of every group of near copies (five-word shingles, similarity 0.8) one document stays.
 3. Personal data is replaced with surrogates.
-4. Sources are mixed to their target weights.
+4. Sources are mixed to their target weights: documents go only from sources above their share.
 5. What remains is packed into token sequences.
+
+NULL and empty texts fail the quality rules; repeated rows are near copies, of which one stays; other
+columns pass through. An empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -18,12 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm import mixing, ngram_join, packing, quality_rules, surrogates
-from parcelhouse.llm.tables import read_table
+from parcelhouse.llm.tables import fresh_name, read_table
 from parcelhouse.session import workspace
 
-#: Share of the words at hand that the mix asks for; at 1, every document would be taken.
-MIX_SHARE = 0.8
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_good(docs)
@@ -34,12 +34,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return surrogates.pseudonymise(docs, b"training corpus")
+    return surrogates.pseudonymise(docs, surrogates.secret_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    levels = [mixing.domain_of(), F.col("lang"), F.col("source")]
-    return mixing.mix(docs, levels, budget_share=MIX_SHARE, max_epochs=1).select(*docs.columns)
+    """Makes room for a second reading of the sources below their share, which training adds itself.
+
+    Only sources above their share give documents up, and no more words than that reading takes.
+    """
+    epoch = fresh_name(docs, "epoch")
+    mixed = mixing.mix(docs, [mixing.domain_of(), F.col("lang"), F.col("source")], max_epochs=2, epoch_column=epoch)
+    return mixed.where(F.col(epoch) == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
