@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.components import components
 from parcelhouse.llm.shingles import mixed, shingle_set
-from parcelhouse.llm.tables import fresh_name, read_table, stored, text_values
+from parcelhouse.llm.tables import fresh_name, read_table, small_batches, stored, text_values
 from parcelhouse.session import ensure_checkpoint_dir
 
 #: Hash buckets that count shingles, in slices that are summed apart.
@@ -299,7 +299,8 @@ def group(docs: DataFrame, width: int = 5, percent: int = 80, id_column: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    found = group_rows(numbered(texts, "doc", "id"), width, percent, ["doc"])
+    with small_batches(docs.sparkSession):
+        found = group_rows(numbered(texts, "doc", "id"), width, percent, ["doc"])
     smallest = found.groupBy("component").agg(F.min("doc").alias("component_id"))
     return found.join(smallest, "component").select(F.col("doc").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
 
@@ -312,8 +313,9 @@ def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: st
     ensure_checkpoint_dir(docs.sparkSession)
     row = fresh_name(docs, "row_number")
     rows = numbered(docs, id_column, row)
-    found = group_rows(rows.select(F.col(row).alias("id"), F.col(id_column).cast("long").alias("doc"),
-                                   F.col(text_column).alias("text")), 5, 80, ["doc", "same"])
+    with small_batches(docs.sparkSession):
+        found = group_rows(rows.select(F.col(row).alias("id"), F.col(id_column).cast("long").alias("doc"),
+                                       F.col(text_column).alias("text")), 5, 80, ["doc", "same"])
     kept = found.groupBy("component").agg(F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "id")).alias("first"))
     extra = found.join(kept.select("first.id"), "id", "left_anti").select(F.col("id").alias(row))
     return rows.join(extra, row, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

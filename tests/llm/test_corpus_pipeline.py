@@ -31,6 +31,7 @@ def test_only_sources_above_their_share_lose_documents(spark):
     kept = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     ids = [r.doc_id for r in kept]
     assert len(ids) == len(set(ids)) == 90 and set(range(90, 100)) <= set(ids)
+    assert corpus_pipeline.words_to_keep({"crawl": 44, "curated": 56}, {"crawl": 2.0, "curated": 3.0}) == 96
 
 
 def test_an_empty_table_gives_no_pieces(spark, no_documents, tmp_path):
