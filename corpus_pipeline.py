@@ -16,6 +16,7 @@ columns pass through. An empty table gives no pieces.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,9 @@ from parcelhouse.llm import mixing, ngram_join, packing, quality_rules, surrogat
 from parcelhouse.llm.tables import fresh_name, read_table
 from parcelhouse.session import workspace
 
+#: Share of all words that the mix may leave out.
+MOST_LEFT_OUT = 0.1
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality_rules.keep_good(docs)
@@ -38,13 +42,18 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Makes room for a second reading of the sources below their share, which training adds itself.
-
-    Only sources above their share give documents up, and no more words than that reading takes.
-    """
-    epoch = fresh_name(docs, "epoch")
-    mixed = mixing.mix(docs, [mixing.domain_of(), F.col("lang"), F.col("source")], max_epochs=2, epoch_column=epoch)
-    return mixed.where(F.col(epoch) == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Leaves out words that domains hold above their share, but never more than `MOST_LEFT_OUT` of all words."""
+    words = docs.groupBy(mixing.domain_of().alias("domain")).agg(F.sum(F.expr(mixing.WORDS.format("text"))).alias("n"))
+    levels = [mixing.domain_of(), F.col("lang"), F.col("source")]
+    budget = words_to_keep({r.domain: r.n for r in words.collect()}, mixing.WEIGHTS[0])
+    return mixing.mix(docs, levels, budget=budget, max_epochs=1, epoch_column=fresh_name(docs, "epoch")).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
+
+
+def words_to_keep(words: dict[str, int], weights: Mapping[str, float]) -> float:
+    total, shares = sum(words.values()), sum(weights.get(domain, 1.0) for domain in words)
+    excess = sum(max(0.0, n - total * weights.get(domain, 1.0) / shares) for domain, n in words.items())
+    return total - min(excess, MOST_LEFT_OUT * total)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
