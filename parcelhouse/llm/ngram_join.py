@@ -11,9 +11,11 @@ Shingle frequencies come from counters over hash buckets, to which every documen
 only set the order: whatever they say, no similar pair is missed.
 
 Candidates are checked on their full sets. Documents with equal sets are one class from the
-start. Long lists are dealt at random into small hands, and only the classes of one hand are
-compared, which connects most of a large group of near copies. The next turn deals what lies in
-different components into larger hands, until one hand holds the whole list.
+start. At first each class is compared only with the centre of its list. Centres go by one order
+of all classes, so the many lists of a large group of near copies share a few centres, and one
+comparison per class connects most of the group. Then lists are dealt into hands, and what lies
+in different components is compared within each hand; hands grow until one holds the whole list.
+Short outlines of the sets travel with the lists, so that only pairs which may be similar are formed.
 
 Words are runs of characters other than ASCII white space, with A-Z in lower case. A text with
 fewer words than a shingle is one shingle; NULL texts and texts without words have no shingles
@@ -145,19 +147,33 @@ def selected(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def outline(shingles: np.ndarray) -> bytes:
-    """The set's size, and for each of 4096 buckets whether it holds an odd number of the shingles."""
+    """The set's size, and for each of 4096 buckets whether it holds an odd number of the shingles.
+
+    Every bucket odd in one of two sets only stands for a shingle that they don't share.
+    """
     odd = np.bincount((shingles >> np.uint64(52)).astype(np.int64), minlength=4096) & 1
     return len(shingles).to_bytes(8, "little") + np.packbits(odd.astype(bool)).tobytes()
 
 
-def folded(full: bytes) -> bytes:
-    """The outline with an eighth of the buckets."""
-    parts = np.frombuffer(full, np.uint64)
-    return parts[:1].tobytes() + np.bitwise_xor.reduce(parts[1:].reshape(8, -1)).tobytes()
+def folded(full: bytes) -> np.ndarray:
+    """The odd buckets of an outline as eight numbers, with an eighth of the buckets."""
+    return np.bitwise_xor.reduce(np.frombuffer(full, np.int64)[1:].reshape(8, -1))
+
+
+def may_be_similar(percent: int) -> str:
+    """Condition on two entries `x` and `y` of one list: false if their sets cannot be similar.
+
+    Under a frequent key (below 0) they can share only frequent shingles, since sets that share rare
+    ones also meet under a rare key.
+    """
+    shared = "if(key < 0, least(x.common, y.common), least(x.n, y.n))"
+    apart = " + ".join(f"bit_count(x.brief[{i}] ^ y.brief[{i}])" for i in range(8))
+    return (f"100 * {shared} >= {percent} * (x.n + y.n - {shared}) "
+            f"and {100 + percent} * ({apart}) <= {100 - percent} * (x.n + y.n)")
 
 
 def outlines_allow(a: bytes, b: bytes, percent: int) -> bool:
-    """False if the sets cannot be similar: every bucket odd in one set only stands for a shingle they don't share."""
+    """False if the sets cannot be similar."""
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     apart = max(int(np.bitwise_count(x[1:] ^ y[1:]).sum()), abs(int(x[0]) - int(y[0])))
     return (100 + percent) * apart <= (100 - percent) * (int(x[0]) + int(y[0]))
@@ -169,25 +185,24 @@ def sets_similar(a: bytes, b: bytes, percent: int) -> bool:
     return 100 * common >= percent * (len(x) + len(y) - common)
 
 
-def describe_sets(docs: DataFrame, width: int, columns: dict[str, Callable[[np.ndarray], bytes]]) -> DataFrame:
-    """(id, ...) with each column's function of the document's sorted shingles."""
+def describe_sets(docs: DataFrame, width: int, columns: dict[str, Callable[[np.ndarray], bytes | np.ndarray]]) -> DataFrame:
+    """(id, ...) with each column, given as name and type, a function of the document's sorted shingles."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at:at + 200]
                 found = [shingle_set(t, width) for t in text_values(part["text"])]
-                yield pd.DataFrame({"id": part["id"], **{name: [of(s) for s in found] for name, of in columns.items()}})
+                yield pd.DataFrame({"id": part["id"], **{c.split()[0]: [of(s) for s in found] for c, of in columns.items()}})
 
-    return docs.mapInPandas(sets, ", ".join(["id long", *(f"{name} binary" for name in columns)]))
+    return docs.mapInPandas(sets, ", ".join(["id long", *columns]))
 
 
 def linked(pairs: DataFrame, outlines: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough; full sets are built only where the outlines allow it."""
-    for column in ("brief", "full"):
-        pairs = passing(pairs, outlines.select("id", F.col(column).alias("s")), outlines_allow, percent).checkpoint()
+    pairs = passing(pairs, outlines.select("id", F.col("full").alias("s")), outlines_allow, percent).checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = describe_sets(selected(texts, ends), width, {"s": np.ndarray.tobytes})
+    sets = describe_sets(selected(texts, ends), width, {"s binary": np.ndarray.tobytes})
     return passing(pairs, sets, sets_similar, percent).checkpoint()
 
 
@@ -216,43 +231,49 @@ def different_lists(lists: DataFrame) -> DataFrame:
     return lists.join(one_of_each.select("key", "length"), "key")
 
 
+def ordered_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def pairs_with_centres(lists: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of each class with the centre of its list, the first in one random order of all classes."""
+    entries = lists.select("key", F.struct(F.xxhash64("id").alias("place"), "id", "n", "common", "brief").alias("x"))
+    centres = entries.groupBy("key").agg(F.min("x").alias("y"))
+    return ordered_pairs(entries.join(centres, "key").where("x.id <> y.id").where(may_be_similar(percent)))
+
+
 def pairs_in_hands(lists: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of different components that meet when each list is dealt into hands of about `size` classes.
 
-    Each pair has an end outside its hand's largest component, so a hand that is mostly connected
-    costs little. Sets that cannot be similar by their sizes are never paired. Under a frequent key
-    they can share only frequent shingles, since sets that share rare ones also meet under a rare key.
+    Each pair has an end outside its hand's largest component, so a hand that is mostly connected costs little.
     """
     hands = f"cast(pow(2, greatest(0, ceil(log2(length / {size})))) as long)"
     dealt = lists.withColumn("hand", F.expr(f"pmod(xxhash64(id, {size}), {hands})"))
     largest = (dealt.groupBy("key", "hand", "component").count().groupBy("key", "hand")
                .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
-    members = dealt.join(largest, ["key", "hand"]).select("key", "hand", "id", "n", "common", "component", "largest").checkpoint()
-    outside = members.where("component <> largest").drop("largest")
-    other = members.toDF("key", "hand", "other_id", "m", "other_common", "other", "largest")
-    shared = "if(key < 0, least(common, other_common), least(n, m))"
-    return (outside.join(other, ["key", "hand"])
-            .where("component <> other and (other = largest or id < other_id)")
-            .where(f"100 * {shared} >= {percent} * (n + m - {shared})")
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    members = dealt.join(largest, ["key", "hand"]).select(
+        "key", "hand", "largest", F.struct("id", "n", "common", "brief", "component").alias("x")).checkpoint()
+    return ordered_pairs(members.where("x.component <> largest")
+                         .join(members.select("key", "hand", F.col("x").alias("y")), ["key", "hand"])
+                         .where("x.component <> y.component and (y.component = largest or x.id < y.id)")
+                         .where(may_be_similar(percent)))
 
 
 def link_classes(lists: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect all classes which similar pairs in the lists (key, id, n, common, length) connect."""
-    links = lists.sparkSession.createDataFrame([], "a long, b long")
     outlines = stored(describe_sets(selected(texts, lists.select("id").distinct()), width,
-                                    {"brief": lambda s: folded(outline(s)), "full": outline}))
-    size, now = _HAND, lists.withColumn("component", F.col("id"))
-    while not now.isEmpty():
-        pairs = pairs_in_hands(now, size, percent).checkpoint()
+                                    {"brief array<long>": lambda s: folded(outline(s)), "full binary": outline}))
+    brief = outlines.select("id", "brief")
+    links = linked(pairs_with_centres(lists.join(brief, "id"), percent).checkpoint(), outlines, texts, width, percent)
+    size = _HAND
+    while not lists.isEmpty():
+        now = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        pairs = pairs_in_hands(now.join(brief, "id"), size, percent).checkpoint()
         if not pairs.isEmpty():
             links = links.union(linked(pairs, outlines, texts, width, percent))
         # Lists that fitted into one hand are done.
         lists = lists.where(F.col("length") > size)
-        if lists.isEmpty():
-            break
-        now = lists.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
         size *= _GROWTH
     return links
 
