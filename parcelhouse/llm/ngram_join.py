@@ -46,7 +46,7 @@ _SLICE = BUCKETS // SLICES
 #: Up to so many ids are broadcast to select documents.
 _FEW = 500_000
 #: Classes of a list that are compared with each other at first, and how this number grows from turn to turn.
-_HAND, _GROWTH = 32, 16
+_HAND, _GROWTH = 512, 16
 
 
 def buckets(shingles: np.ndarray) -> np.ndarray:
