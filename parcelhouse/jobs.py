@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.operators import audits, cleanse, tracking
-from parcelhouse.plans import analytics, approx, entities, followup, forecast, models, reports, warehouse
+from parcelhouse.plans import analytics, approx, entities, followup, forecast, history, invoices, models, reports, warehouse
 from parcelhouse.plans.warehouse import (
     AUDIT_TABLE,
     DATE_FEEDS,
@@ -674,6 +674,29 @@ def declared_total_mismatch(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return followup.declared_total_mismatch(read_feed(spark, FeedSet(feeds_dir), "shipments"))
 
 
+def customer_history_load(spark: SparkSession, feeds_dir: str, first_day: dt.date = dt.date(2025, 1, 1),
+                          batch_day: dt.date = dt.date(2026, 6, 25)) -> DataFrame:
+    """Every version of each customer with its days in force, from the base feed and then the delta batch."""
+    store = _fresh_warehouse(spark, "customer-history").store
+    history.apply_customers(store, clean_customers(spark, feeds_dir), first_day)
+    history.apply_customers(store, _clean(spark, feeds_dir, "customers", FeedSet(feeds_dir).delta()), batch_day)
+    return history.history(store)
+
+
+def corporate_invoices(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Stores invoice lines, monthly corporate invoices and the shipments held back for review; returns the invoices."""
+    store = _fresh_warehouse(spark, "invoices").store
+    found = invoices.billing_lines(*(_clean(spark, feeds_dir, f) for f in ("shipments", "customers", "payments")))
+    new = store.view()
+    checked = new.scan([new.write("checked_shipments", found)], found.schema).select(*found.columns)
+    new.replace("invoice_lines", checked.where("reason is null").drop("reason"))
+    new.replace("invoice_review", checked.where("reason is not null"))
+    bills = invoices.invoices(checked.where("reason is null"))
+    new.replace("invoices", bills)
+    new.publish()
+    return store.read("invoices", bills.schema)
+
+
 # -- handheld scans ------------------------------------------------------------------
 def _events(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return tracking.clean_events(read_feed(spark, FeedSet(feeds_dir), "tracking_events"))
