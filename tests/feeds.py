@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -59,3 +60,14 @@ def write_feeds(spark, shipments, extra=None, folder=None, suffix=""):
         table = pa.table({c: pa.array([r[i] for r in rows], pa.string()) for i, c in enumerate(columns)})
         pq.write_table(table, f"{folder}/{name}.parquet")
     return folder
+
+
+def in_parts(folder):
+    """The same feeds in a new folder, each as a folder of part files with one row each."""
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for feed in Path(folder).glob("*.parquet"):
+        table, target = pq.read_table(feed), Path(parts, feed.name)
+        target.mkdir()
+        for i in range(table.num_rows):
+            pq.write_table(table.slice(i, 1), target / f"part-{i:03d}.parquet")
+    return parts

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from feeds import shipment, write_feeds
+from feeds import in_parts, shipment, write_feeds
 
+from parcelhouse import jobs
 from parcelhouse.streaming import shipments as streams
 
 # Made-up shipment updates: S1 is re-sent twice in the later file, S2 once.
@@ -89,3 +90,9 @@ def test_ingest_appends_each_dated_id_once(spark):
     assert len(set(keys)) == 2 and keys[0] >= 1
     again = streams.shipment_ingest(spark, source, root, wh.dimensions(), load_ts)
     assert again.count() == 2
+
+
+def test_validation_reads_folders_of_part_files(spark):
+    undated = shipment("S3", "soon", "REG", "CR1", "ONP", "3", "", "1000", "0", "0")  # made up: no valid date
+    folder = in_parts(write_feeds(spark, [*FIRST, undated]))
+    assert [tuple(r) for r in jobs.stream_feed_validation(spark, folder).collect()] == [("S3", "soon", "invalid_transaction_date")]
