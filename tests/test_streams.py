@@ -96,3 +96,8 @@ def test_validation_reads_folders_of_part_files(spark):
     undated = shipment("S3", "soon", "REG", "CR1", "ONP", "3", "", "1000", "0", "0")  # made up: no valid date
     folder = in_parts(write_feeds(spark, [*FIRST, undated]))
     assert [tuple(r) for r in jobs.stream_feed_validation(spark, folder).collect()] == [("S3", "soon", "invalid_transaction_date")]
+
+
+def test_alerts_read_folders_of_part_files(spark):
+    alerts = jobs.stream_late_alerts(spark, in_parts(write_feeds(spark, LATER)))
+    assert sorted((r.shipment_id, r.delay_days) for r in alerts.collect()) == [("S1", 5), ("S1", 6)]
