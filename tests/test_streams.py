@@ -101,3 +101,8 @@ def test_validation_reads_folders_of_part_files(spark):
 def test_alerts_read_folders_of_part_files(spark):
     alerts = jobs.stream_late_alerts(spark, in_parts(write_feeds(spark, LATER)))
     assert sorted((r.shipment_id, r.delay_days) for r in alerts.collect()) == [("S1", 5), ("S1", 6)]
+
+
+def test_latest_status_reads_folders_of_part_files_in_order(spark):
+    rows = jobs.stream_latest_status(spark, in_parts(_feeds(spark))).collect()
+    assert {r.shipment_id: tuple(r)[1:] for r in rows} == {"S1": ("RTR", "Returned", 4), "S2": ("FAIL", "Failed", 2)}
