@@ -106,3 +106,9 @@ def test_alerts_read_folders_of_part_files(spark):
 def test_latest_status_reads_folders_of_part_files_in_order(spark):
     rows = jobs.stream_latest_status(spark, in_parts(_feeds(spark))).collect()
     assert {r.shipment_id: tuple(r)[1:] for r in rows} == {"S1": ("RTR", "Returned", 4), "S2": ("FAIL", "Failed", 2)}
+
+
+def test_revenue_reads_folders_of_part_files(spark):
+    rows = jobs.stream_revenue_by_service_day(spark, in_parts(write_feeds(spark, FIRST))).collect()
+    assert sorted((str(r.transaction_date), r.shipments, int(r.revenue)) for r in rows) == [
+        ("2025-01-05", 2, 2000), ("2025-01-06", 1, 1000)]
