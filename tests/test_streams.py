@@ -112,3 +112,8 @@ def test_revenue_reads_folders_of_part_files(spark):
     rows = jobs.stream_revenue_by_service_day(spark, in_parts(write_feeds(spark, FIRST))).collect()
     assert sorted((str(r.transaction_date), r.shipments, int(r.revenue)) for r in rows) == [
         ("2025-01-05", 2, 2000), ("2025-01-06", 1, 1000)]
+
+
+def test_ingest_reads_folders_of_part_files(spark):
+    rows = jobs.stream_shipment_ingest(spark, in_parts(write_feeds(spark, FIRST))).collect()
+    assert sorted((r.shipment_id, str(r.transaction_date)) for r in rows) == [("S1", "2025-01-05"), ("S2", "2025-01-06")]
