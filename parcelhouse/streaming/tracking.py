@@ -8,9 +8,8 @@ from pyspark.sql import types as T
 
 from parcelhouse.operators.merge import merge_by_key
 from parcelhouse.operators.tracking import REJECTED_EVENT_SCHEMA, clean_events, rejected_events
-from parcelhouse.schemas import raw_schema
 from parcelhouse.sources.store import TableStore
-from parcelhouse.streaming.shipments import _applied, _run
+from parcelhouse.streaming.shipments import _applied, _run, feed_stream
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("shipment_id", T.StringType(), True), T.StructField("first_failed_at", T.TimestampNTZType(), True),
@@ -28,7 +27,6 @@ def repeat_failures(spark: SparkSession, source: tuple[str, str], root: str) ->
     micro-batch are published together, so a restart neither loses nor repeats an alert.
     """
     store = TableStore(spark, root)
-    folder, pattern = source
 
     def update(state: DataFrame, batch: DataFrame) -> DataFrame:
         new = batch.select("shipment_id", F.col("failed_at").alias("more"), F.col("alerted_in").alias("now"))
@@ -55,8 +53,7 @@ def repeat_failures(spark: SparkSession, source: tuple[str, str], root: str) ->
         new.append("rejected_events", rejected_events(batch))
         new.publish()
 
-    events = spark.readStream.schema(raw_schema("tracking_events")).option("pathGlobFilter", pattern).parquet(folder)
-    _run(events.writeStream.foreachBatch(apply), f"{root}/_checkpoint")
+    _run(feed_stream(spark, source, "tracking_events").writeStream.foreachBatch(apply), f"{root}/_checkpoint")
     return store.read("repeat_failures", ALERT_SCHEMA)
 
 

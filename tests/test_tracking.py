@@ -181,3 +181,14 @@ def test_declared_totals(spark):
                                   raw("S5", "1", "junk")], schema)
     assert [(r[0], *map(int, r[1:])) for r in followup.declared_total_mismatch(rows).collect()] == [
         ("S1", 35000, 30000, 5000), ("S3", 0, 30000, -30000), ("S5", 1, -5000, 5001)]
+
+
+def test_repeated_failures_are_found_in_folders_of_part_files(spark):
+    columns = raw_schema("tracking_events").fieldNames()
+    # Made-up scans: A fails twice, B once.
+    scans = [dict(shipment_id=s, status_code="FAIL", event_time=t) for s, t in (
+        ("A", "2025-01-01 08:00:00"), ("B", "2025-01-01 08:00:00"), ("A", "2025-01-02 08:00:00"))]
+    folder = tempfile.mkdtemp(prefix="scans-")
+    rows = [tuple(scan.get(c) for c in columns) for scan in scans]
+    spark.createDataFrame(rows, raw_schema("tracking_events")).write.parquet(f"{folder}/tracking_events.parquet")
+    assert [r.shipment_id for r in jobs.stream_repeat_failures(spark, folder).collect()] == ["A"]
