@@ -8,6 +8,7 @@ import pytest
 from feeds import shipment, write_feeds
 from pyspark.sql import functions as F
 
+from parcelhouse import jobs
 from parcelhouse.operators.dimensions import build_dimension, upsert_type1
 from parcelhouse.operators.surrogate import assign_surrogate_keys
 from parcelhouse.plans.warehouse import (
@@ -171,3 +172,15 @@ def test_incremental_restart(spark, feeds_dir, base_load, incremented, stop_afte
     incremental_load(spark, FeedSet(feeds_dir).delta(), wh)
     assert wh.load_audit().where("load_type = 'incremental'").count() == 1
     assert sorted(map(tuple, wh.fact().select(*FIXED_COLUMNS).collect())) == expected
+
+
+def test_a_refused_batch_is_refused_again_and_changes_nothing_more(spark):
+    first = [shipment("S1", "2025-01-05", "REG", "CR1", "DLV", "3", "3", "1000", "0", "0")]
+    # Made-up batch: S2 names no customer, so the gate refuses it.
+    later = [shipment("S2", "2025-01-06", "REG", "CR1", "DLV", "3", "3", "1000", "0", "0", customer="")]
+    folder = write_feeds(spark, first)
+    write_feeds(spark, later, folder=folder, suffix="_delta")
+    with pytest.raises(UnmappedReferenceError):
+        jobs.incremental_load_job(spark, folder)
+    counts = {r.table_name: r.total_rows for r in jobs.incremental_replay(spark, folder).collect()}
+    assert counts["fact_shipment"] == 1 and counts["dim_package"] == 2 and counts["dim_payment"] == 2
