@@ -36,6 +36,7 @@ def small_dimension_flags(dims: dict[str, DataFrame]) -> dict[str, bool]:
 
 # Ids holding at least this share of the rows are spread over several shuffle partitions.
 HOT_SHARE = 0.01
+ROW_SALT = "__salt_"
 
 
 def hot_ids(df: DataFrame, cols: list[str], share: float = HOT_SHARE) -> dict[str, list]:
@@ -60,10 +61,12 @@ def spread_join(left: DataFrame, lookup: DataFrame, column: str, hot: list) -> D
     """
     salt = f"__salt_{column}"
     buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if ROW_SALT not in left.columns:
+        # Taken once, before the first join, so that later shuffles need not carry every column for it.
+        left = left.withColumn(ROW_SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)).cast("int"))
     if salt not in left.columns:
-        identity = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
         frequent = F.col(column).isNull() | F.col(column).isin(hot) if hot else F.col(column).isNull()
-        left = left.withColumn(salt, F.when(frequent, identity).otherwise(0).cast("int"))
+        left = left.withColumn(salt, F.when(frequent, F.col(ROW_SALT)).otherwise(0))
     if hot:
         copies = F.when(F.col("__bk").isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
         lookup = lookup.withColumn("__lookup_salt", F.explode(copies))
@@ -89,8 +92,9 @@ def resolve_keys(df: DataFrame, dims: dict[str, DataFrame], bounded: dict[str, b
     large = [(k, t, c) for k, t, c in ROLE_KEYS if not bounded.get(t, False)]
     if hot is None:
         hot = hot_ids(df, sorted({c for _, _, c in large}))
-    # Package first, so that it shares the shuffle of a preceding join on package_id.
-    ordered = sorted(ROLE_KEYS, key=lambda r: r[1] != "dim_package")
+    # Broadcast joins first, so that their ids are not shuffled; then package, so that it shares
+    # the shuffle of a preceding join on package_id.
+    ordered = sorted(ROLE_KEYS, key=lambda r: (not bounded.get(r[1], False), r[1] != "dim_package"))
     for key_col, table, id_col in ordered:
         spec = DIMENSIONS[table]
         lookup = dims[table].select(

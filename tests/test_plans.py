@@ -39,3 +39,10 @@ def test_fact_sized_dimensions_are_never_broadcast(spark, small_dir):
     for line in logical.splitlines():
         if "broadcast" in line.lower():
             assert "package_key" not in line and "payment_key" not in line and "customer_key" not in line
+
+
+def test_key_lookups_shuffle_only_the_ids(spark, small_dir):
+    plan = jobs.resolve_shipment_keys(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    whole_row = next(line for line in lines if "awb_number" in line)
+    assert "xxhash64(" in whole_row and sum("xxhash64(" in line for line in lines) == 1
