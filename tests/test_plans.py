@@ -46,3 +46,8 @@ def test_key_lookups_shuffle_only_the_ids(spark, small_dir):
     lines = plan.splitlines()
     whole_row = next(line for line in lines if "awb_number" in line)
     assert "xxhash64(" in whole_row and sum("xxhash64(" in line for line in lines) == 1
+
+
+def test_model_features_are_joined_once(spark, small_dir):
+    features = jobs._features(jobs.loaded_warehouse(spark, small_dir))
+    assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
