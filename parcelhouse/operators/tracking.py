@@ -64,8 +64,12 @@ def in_order() -> Window:
 
 
 def milestones(events: DataFrame) -> DataFrame:
-    """One row per shipment: when it first reached each status, its latest event and its distinct events."""
-    distinct = events.select("shipment_id", "status_code", "event_time").distinct()
+    """One row per shipment: when it first reached each status, its latest event and its distinct events.
+
+    Events are dealt out by shipment first. Repeats would otherwise be sought in whole input files, which hold
+    many millions of scans each, and a second shuffle would follow.
+    """
+    distinct = events.select("shipment_id", "status_code", "event_time").repartition("shipment_id").distinct()
     return distinct.groupBy("shipment_id").agg(
         *[F.min(F.when(F.col("status_code") == code, F.col("event_time"))).alias(name) for code, name in MILESTONES.items()],
         F.max("event_time").alias("last_event_at"), F.count(F.lit(1)).alias("events"),

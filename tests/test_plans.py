@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from parcelhouse import jobs
+from parcelhouse.operators import tracking
 from parcelhouse.operators.facts import fact_rows, small_dimension_flags
 from parcelhouse.plans import reports
 
@@ -51,3 +52,8 @@ def test_key_lookups_shuffle_only_the_ids(spark, small_dir):
 def test_model_features_are_joined_once(spark, small_dir):
     features = jobs._features(jobs.loaded_warehouse(spark, small_dir))
     assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_milestones_shuffle_scans_once(spark, small_dir):
+    plan = _plan(tracking.milestones(jobs._events(spark, small_dir)))
+    assert plan.count("Exchange hashpartitioning(shipment_id") == plan.count("Exchange") == 1
