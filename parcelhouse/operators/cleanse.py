@@ -31,7 +31,7 @@ from parcelhouse.functions import (
     status_code_and_name,
     text_or_default,
 )
-from parcelhouse.operators.dedup import collapse_equal_rows
+from parcelhouse.operators.dedup import collapse_equal_rows, collapse_repeated_rows
 from parcelhouse.schemas import CLEAN_SCHEMAS
 
 
@@ -193,7 +193,7 @@ def clean_packages(raw: DataFrame) -> DataFrame:
         parse_flag("insured_flag").alias("is_insured"),
         text_or_default("item_description").alias("item_description"),
     )
-    collapsed = collapse_equal_rows(out)
+    collapsed = collapse_repeated_rows(out)
     volume = F.round(F.col("length_cm") * F.col("width_cm") * F.col("height_cm"), 2)
     return _typed(
         collapsed.select(
@@ -225,7 +225,7 @@ def clean_payments(raw: DataFrame) -> DataFrame:
         parse_flag("is_cod").alias("is_cod"),
         map_vocabulary("refund_status", rules.REFUND_STATUS).alias("refund_status"),
     )
-    collapsed = collapse_equal_rows(out)
+    collapsed = collapse_repeated_rows(out)
     return _typed(
         collapsed.withColumn("bank_name", impute_bank_name(F.col("bank_name"), F.col("payment_method"))),
         "payments",

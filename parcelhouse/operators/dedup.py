@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parcelhouse.session import ensure_checkpoint_dir
+
 _ROW = "__row"
+#: Up to so many hashes of repeated rows (8 bytes each) are broadcast.
+MAX_REPEATED = 2_000_000
+
+
+def _folded(df: DataFrame) -> list[str]:
+    return [f"upper(`{f.name}`)" if isinstance(f.dataType, T.StringType) else f"`{f.name}`" for f in df.schema.fields]
 
 
 def collapse_equal_rows(df: DataFrame) -> DataFrame:
@@ -22,16 +30,30 @@ def collapse_equal_rows(df: DataFrame) -> DataFrame:
     Rows that share only their key all survive. Of a case-insensitive group, the
     spelling that sorts first is kept; NULLs compare equal.
     """
-    keys = [
-        (f"upper(`{f.name}`)" if isinstance(f.dataType, T.StringType) else f"`{f.name}`") + f" AS __k{i}"
-        for i, f in enumerate(df.schema.fields)
-    ]
+    keys = [f"{k} AS __k{i}" for i, k in enumerate(_folded(df))]
     row = "struct(" + ", ".join(f"`{c}`" for c in df.columns) + f") AS {_ROW}"
     keyed = df.selectExpr(*keys, row)
     return keyed.groupBy(*[f"__k{i}" for i in range(len(keys))]).agg(F.expr(f"min({_ROW})").alias(_ROW)).select(
         f"{_ROW}.*")
 
 
+def collapse_repeated_rows(df: DataFrame, max_repeated: int = MAX_REPEATED) -> DataFrame:
+    """The rows of ``collapse_equal_rows``, for large tables in which most rows stand alone.
+
+    A first pass shuffles only a hash of each row and runs at once. Rows whose hash is their own
+    equal no other row and stay where they are; only the others are shuffled whole. When more than
+    ``max_repeated`` hashes repeat, all rows are.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    hashed = df.withColumn("__hash", F.expr(f"xxhash64({', '.join(_folded(df))})"))
+    repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash").checkpoint()
+    if repeated.count() > max_repeated:
+        return collapse_equal_rows(df)
+    alone = hashed.join(F.broadcast(repeated), "__hash", "left_anti").select(*df.columns)
+    others = hashed.join(F.broadcast(repeated), "__hash", "left_semi").select(*df.columns)
+    return alone.unionByName(collapse_equal_rows(others))
+
+
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keeps one whole row per non-NULL key (the smallest by the remaining columns)."""
     others = [c for c in df.columns if c != key]

@@ -69,6 +69,19 @@ def overwrite_attributes(spec: DimSpec, dim: DataFrame, batch: DataFrame) -> Dat
         *[F.when(in_batch, F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c) for c in spec.attributes])
 
 
+def overwrite_in_ranges(spec: DimSpec, dim: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of ``overwrite_attributes`` in ranges of the business key, for large dimensions.
+
+    Both tables go through one shuffle, by range, and meet in a grouping that needs no other.
+    """
+    key, sk = spec.business_key, spec.surrogate_key
+    row = F.struct(*spec.attributes).alias("__row")
+    both = dim.select(key, sk, row, F.lit(False).alias("__newer")).unionByName(
+        batch.select(key, F.lit(None).cast("long").alias(sk), row, F.lit(True).alias("__newer")))
+    merged = both.repartitionByRange(key).groupBy(key).agg(F.max(sk).alias(sk), F.max_by("__row", "__newer").alias("__row"))
+    return merged.where(F.col(sk).isNotNull()).select(sk, key, "__row.*")
+
+
 def upsert_type1(spec: DimSpec, dim: DataFrame, batch_clean: DataFrame) -> DataFrame:
     """Type 1 upsert: matched keys keep their surrogate key and take every batch attribute.
 

@@ -13,13 +13,14 @@ from parcelhouse.sources.store import LOAD, TableStore
 
 def merge_by_key(store: TableStore, table: str, schema: T.StructType, key: str, batch: DataFrame,
                  update: Callable[[DataFrame, DataFrame], DataFrame], insert: Callable[[DataFrame], DataFrame],
-                 extra: dict | None = None) -> None:
+                 extra: dict | None = None, ranged: bool = False) -> None:
     """Merges ``batch``, which holds each ``key`` once, into ``table``.
 
     One pass over the stored keys tells which file holds each key of the batch. ``update`` gets the rows
     of these files and the matching batch rows, and returns the files' new rows. ``insert``
     turns batch rows whose key is new into stored rows. All other files stay as they are. Rows are
-    written in ranges of the key, so that later batches find neighbouring keys in few files.
+    written in ranges of the key, so that later batches find neighbouring keys in few files; with
+    ``ranged``, ``update`` returns them so, which saves a shuffle.
     The whole merge shows at once; ``extra`` is noted with it.
     """
     old = store.scan(store.latest(table)["paths"], schema)
@@ -31,7 +32,8 @@ def merge_by_key(store: TableStore, table: str, schema: T.StructType, key: str,
     written = []
     if stale:
         rows = store.scan(store.file_paths(table, stale), schema).select(*schema.fieldNames())
-        written.append(store.write(table, update(rows, known.drop("place")).repartitionByRange(key)))
+        updated = update(rows, known.drop("place"))
+        written.append(store.write(table, updated if ranged else updated.repartitionByRange(key)))
     if not new.isEmpty():
         written.append(store.write(table, insert(new.repartitionByRange(key))))
     store.patch(table, old, stale, written, extra)

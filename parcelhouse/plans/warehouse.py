@@ -28,7 +28,7 @@ from parcelhouse.operators.dimensions import (
     build_dim_date,
     build_dimension,
     observed_dates,
-    overwrite_attributes,
+    overwrite_in_ranges,
     upsert_type1,
 )
 from parcelhouse.operators.facts import (
@@ -275,8 +275,8 @@ def upsert_changed_files(wh: Warehouse, spec: DimSpec) -> None:
     start = wh.dimension(spec.table).select(F.max(spec.surrogate_key)).scalar()
     merge_by_key(
         wh.store, spec.table, spec.schema, spec.business_key,
-        one_row_per_key(wh.clean(spec.feed), spec.business_key), partial(overwrite_attributes, spec),
-        lambda new: assign_surrogate_keys(new, spec.surrogate_key, start=start).select(*spec.columns))
+        one_row_per_key(wh.clean(spec.feed), spec.business_key), partial(overwrite_in_ranges, spec),
+        lambda new: assign_surrogate_keys(new, spec.surrogate_key, start=start).select(*spec.columns), ranged=True)
 
 
 def upsert_dimensions(wh: Warehouse, steps: _Steps | None = None, tables: Sequence[str] = (DATE_TABLE, *DIMENSIONS),
@@ -288,23 +288,22 @@ def upsert_dimensions(wh: Warehouse, steps: _Steps | None = None, tables: Sequen
     new = wh.view()
     run_together({table: partial(upsert_dimension, new, table) for table in tables}, steps or _Steps(None))
     if log_changes:
-        new.store.append(CHANGE_LOG, overwritten_attributes(wh, new, [t for t in tables if t != DATE_TABLE]))
+        new.store.append(CHANGE_LOG, overwritten_attributes(wh, [t for t in tables if t != DATE_TABLE]))
     new.store.publish()
 
 
-def overwritten_attributes(before: Warehouse, after: Warehouse, tables: Sequence[str]) -> DataFrame:
-    """Old and new values of every attribute that differs between two states of some dimensions.
+def overwritten_attributes(wh: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """Old and new values of every attribute that the clean tables of a batch change in some dimensions.
 
-    Only rows in files that ``after`` has and ``before`` has not are compared. NULL is a value of its own;
-    texts that differ only in letter case are equal.
+    ``wh`` holds the dimensions as they were. Its rows are compared with the batch itself, not with
+    the dimensions after the upsert. NULL is a value of its own; texts that differ only in letter case are equal.
     """
     frames = []
     for table in tables:
         spec = DIMENSIONS[table]
-        old = before.dimension(table)
-        new = after.store.new_rows(table, old, spec.schema)
-        pairs = old.select(spec.business_key, F.struct(*spec.attributes).alias("old")).join(
-            new.select(spec.business_key, F.struct(*spec.attributes).alias("new")), spec.business_key)
+        batch = one_row_per_key(wh.clean(spec.feed), spec.business_key)
+        pairs = wh.dimension(table).select(spec.business_key, F.struct(*spec.attributes).alias("old")).join(
+            batch.select(spec.business_key, F.struct(*spec.attributes).alias("new")), spec.business_key)
         fold = {f.name: "lower({})" if isinstance(f.dataType, T.StringType) else "{}" for f in spec.schema}
         values = [f"if({fold[c].format('old.' + c)} <=> {fold[c].format('new.' + c)}, null, struct('{c}' as attribute, "
                   f"cast(old.{c} as string) as old_value, cast(new.{c} as string) as new_value))" for c in spec.attributes]
