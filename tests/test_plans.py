@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from parcelhouse import jobs
 from parcelhouse.operators import tracking
 from parcelhouse.operators.facts import fact_rows, small_dimension_flags
-from parcelhouse.plans import reports
+from parcelhouse.plans import reports, warehouse
+from parcelhouse.sources.store import View
 
 
 def _plan(df) -> str:
@@ -49,6 +52,47 @@ def test_key_lookups_shuffle_only_the_ids(spark, small_dir):
     assert "xxhash64(" in whole_row and sum("xxhash64(" in line for line in lines) == 1
 
 
+def _shuffles_above(plan: str, column: str) -> int:
+    """Number of exchanges that the rows of the scan with ``column`` pass."""
+    lines = plan.splitlines()
+    at = next(i for i, line in enumerate(lines) if "FileScan" in line and column in line)
+    depth, found = lines[at].index("FileScan"), 0
+    for line in reversed(lines[:at]):
+        start = next((i for i, c in enumerate(line) if c.isalpha()), depth)
+        if start < depth:
+            depth, found = start, found + line[start:].startswith("Exchange")
+    return found
+
+
+def _loaded_fact(monkeypatch, wh, **options):
+    written = []
+    monkeypatch.setattr(View, "replace", lambda store, table, rows, **_: written.append(rows))
+    warehouse.load_fact_full(wh.view(), dt.datetime(2026, 1, 1), **options)
+    return written[0]
+
+
+def test_full_load_shuffles_whole_shipments_once(spark, small_dir, monkeypatch):
+    wh = jobs.loaded_warehouse(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _shuffles_above(_plan(_loaded_fact(monkeypatch, wh)), "awb_number") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_full_load_gives_each_shipment_the_keys_of_its_ids(spark, folder, monkeypatch, request):
+    wh = jobs.loaded_warehouse(spark, request.getfixturevalue(folder))
+    dims, loaded = wh.dimensions(), _loaded_fact(monkeypatch, wh)
+    joined = fact_rows(wh.clean("shipments"), dims, small_dimension_flags(dims),
+                       wh.clean("packages").select("package_id", "weight"), dt.datetime(2026, 1, 1))
+    columns = [c for c in loaded.columns if c != "shipment_key"]
+    loaded, joined = loaded.select(*columns), joined.select(*columns)
+    assert loaded.count() > 0
+    assert loaded.exceptAll(joined).isEmpty() and joined.exceptAll(loaded).isEmpty()
+
+
 def test_model_features_are_joined_once(spark, small_dir):
     features = jobs._features(jobs.loaded_warehouse(spark, small_dir))
     assert "Join" not in features._jdf.queryExecution().optimizedPlan().toString()
