@@ -37,20 +37,27 @@ def collapse_equal_rows(df: DataFrame) -> DataFrame:
         f"{_ROW}.*")
 
 
-def collapse_repeated_rows(df: DataFrame, max_repeated: int = MAX_REPEATED) -> DataFrame:
-    """The rows of ``collapse_equal_rows``, for large tables in which most rows stand alone.
+def set_apart(df: DataFrame, columns: list[str], max_repeated: int = MAX_REPEATED) -> tuple[DataFrame, DataFrame]:
+    """Rows that no other row equals in ``columns`` (expressions), and all rows that may have an equal.
 
-    A first pass shuffles only a hash of each row and runs at once. Rows whose hash is their own
-    equal no other row and stay where they are; only the others are shuffled whole. When more than
-    ``max_repeated`` hashes repeat, all rows are.
+    Only a hash of each row is shuffled, at once. When more than ``max_repeated`` hashes repeat,
+    all rows are in the second table.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    hashed = df.withColumn("__hash", F.expr(f"xxhash64({', '.join(_folded(df))})"))
+    hashed = df.withColumn("__hash", F.expr(f"xxhash64({', '.join(columns)})"))
     repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash").checkpoint()
     if repeated.count() > max_repeated:
-        return collapse_equal_rows(df)
-    alone = hashed.join(F.broadcast(repeated), "__hash", "left_anti").select(*df.columns)
-    others = hashed.join(F.broadcast(repeated), "__hash", "left_semi").select(*df.columns)
+        return df.where(F.lit(False)), df
+    return (hashed.join(F.broadcast(repeated), "__hash", "left_anti").select(*df.columns),
+            hashed.join(F.broadcast(repeated), "__hash", "left_semi").select(*df.columns))
+
+
+def collapse_repeated_rows(df: DataFrame, max_repeated: int = MAX_REPEATED) -> DataFrame:
+    """The rows of ``collapse_equal_rows``, for large tables in which most rows stand alone.
+
+    Those rows stay where they are; only the others are shuffled whole.
+    """
+    alone, others = set_apart(df, _folded(df), max_repeated)
     return alone.unionByName(collapse_equal_rows(others))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from parcelhouse.operators.audits import load_audit_row
 from parcelhouse.operators.cleanse import clean_feed
-from parcelhouse.operators.dedup import latest_row_per_key, one_row_per_key
+from parcelhouse.operators.dedup import latest_row_per_key, one_row_per_key, set_apart
 from parcelhouse.operators.dimensions import (
     DATE_SOURCES,
     append_dates,
@@ -216,17 +216,16 @@ def load_fact_full(wh: Warehouse, load_ts: dt.datetime, steps: _Steps | None = N
     """
     steps = steps or _Steps(None)
     dims = wh.dimensions()
+    # Files are told apart by 64 bits of their names.
+    shipments = wh.store.scan(wh.store.latest("clean_shipments")["paths"], CLEAN_SCHEMAS["shipments"]).withColumn(
+        "file", F.xxhash64(LOAD, "file_name")).drop(LOAD, "file_name")
+    weights = wh.clean("packages").select("package_id", "weight")
     if unique:
-        dated = wh.clean("shipments").where("transaction_date is not null")
-        latest = latest_row_per_key(dated, "shipment_id", "transaction_date")
-        rows = fact_rows(latest, dims, small_dimension_flags(dims), None, load_ts)
-    else:
-        # Files are told apart by 64 bits of their names.
-        shipments = wh.store.scan(wh.store.latest("clean_shipments")["paths"], CLEAN_SCHEMAS["shipments"]).withColumn(
-            "file", F.xxhash64(LOAD, "file_name"))
-        weights = wh.clean("packages").select("package_id", "weight")
-        rows = stored_fact_rows(shipments, dims, small_dimension_flags(dims), weights, load_ts)
-    wh.store.replace(FACT_TABLE, key_fact_rows(rows, gathered=not unique), partition_by=[FACT_PARTITION_COLUMN])
+        alone, others = set_apart(shipments.where("transaction_date is not null and shipment_id is not null"), ["shipment_id"])
+        shipments = alone.unionByName(latest_row_per_key(others, "shipment_id", "transaction_date").checkpoint())
+        weights = None
+    rows = stored_fact_rows(shipments, dims, small_dimension_flags(dims), weights, load_ts)
+    wh.store.replace(FACT_TABLE, key_fact_rows(rows, gathered=True), partition_by=[FACT_PARTITION_COLUMN])
     steps.done(FACT_TABLE)
 
 

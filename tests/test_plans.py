@@ -71,12 +71,13 @@ def _loaded_fact(monkeypatch, wh, **options):
     return written[0]
 
 
-def test_full_load_shuffles_whole_shipments_once(spark, small_dir, monkeypatch):
+@pytest.mark.parametrize("unique", [False, True])
+def test_full_load_shuffles_whole_shipments_once(spark, small_dir, monkeypatch, unique):
     wh = jobs.loaded_warehouse(spark, small_dir)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        assert _shuffles_above(_plan(_loaded_fact(monkeypatch, wh)), "awb_number") == 1
+        assert _shuffles_above(_plan(_loaded_fact(monkeypatch, wh, unique=unique)), "awb_number") == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
